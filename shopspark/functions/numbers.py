@@ -35,5 +35,5 @@ def money_text(amount: Column) -> Column:
     up to three decimals without trailing zeros, then a space and the ruble
     sign. NULL stays NULL.
     """
-    grouped = F.format_number(amount, "#,##0.###")
+    grouped = F.call_function("format_number", amount, F.lit("#,##0.###"))
     return F.concat(F.translate(grouped, ",.", NBSP + ","), F.lit(" " + RUBLE))

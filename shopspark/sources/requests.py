@@ -133,7 +133,7 @@ def is_truthy(name: str) -> Column:
 
 def path_id(cast: str = "bigint") -> Column:
     """The id segment of the path, cast to ``cast`` (NULL when none)."""
-    return F.col("target").cast(cast) if cast != "string" else F.col("target")
+    return F.col("target").try_cast(cast) if cast != "string" else F.col("target")
 
 
 def run_read_request_log(spark, location):
