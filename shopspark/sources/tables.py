@@ -114,3 +114,7 @@ def load_tables(t: ShopTables, register: bool = True) -> DataFrame:
         counts.append(df.agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("table"), "row_count"))
     return reduce(DataFrame.unionByName, counts)
+
+
+def run_load_tables(spark, location):
+    return load_tables(ShopTables.open(spark, location))
