@@ -75,3 +75,44 @@ def serial_checkout(requests, books, users, promos):
                 discount = (subtotal * pct / 100).quantize(Decimal(1), rounding=ROUND_HALF_UP)
         out[r["seq"]] = ("accepted", None, subtotal - discount)
     return out, stock
+
+
+def serial_carts(stored, commands):
+    """stored: (user, book) -> (quantity, added_at) from the lowest-id row.
+    commands: dicts seq, ts, actor_id, method, path, body.
+    Returns (user, book) -> (quantity, added_at) after the log."""
+    state = dict(stored)
+    for r in sorted(commands, key=lambda r: r["seq"]):
+        user = r["actor_id"]
+        if user is None:
+            continue
+        body = parse_body(r["body"]) if r["body"] is not None else {}
+        if r["body"] is not None and body is None:
+            continue
+        if r["method"] == "POST" and r["path"] == "/api/cart":
+            q = body.get("quantity", 1) if "quantity" in body else 1
+            if not _is_int(q) or q < 1 or not _is_int(body.get("book_id")):
+                continue
+            key = (user, body["book_id"])
+            if key in state:
+                state[key] = (state[key][0] + q, state[key][1])
+            else:
+                state[key] = (q, r["ts"])
+            continue
+        parts = r["path"].split("/")
+        if len(parts) != 4 or parts[2] != "cart" or not parts[3].isdigit():
+            continue
+        key = (user, int(parts[3]))
+        if r["method"] == "PATCH":
+            if "quantity" not in body:
+                continue
+            q = body["quantity"]
+            if key not in state:
+                continue
+            if q is None or (isinstance(q, (int, float)) and not isinstance(q, bool) and q < 1):
+                del state[key]
+            else:
+                state[key] = (int(q), state[key][1])
+        elif r["method"] == "DELETE":
+            state.pop(key, None)
+    return state
