@@ -7,6 +7,8 @@ check the set-based Spark jobs.
 from __future__ import annotations
 
 import json
+
+from shopspark.functions.text import JS_WHITESPACE
 from decimal import ROUND_HALF_UP, Decimal
 
 
@@ -116,3 +118,80 @@ def serial_carts(stored, commands):
         elif r["method"] == "DELETE":
             state.pop(key, None)
     return state
+
+
+_HEX = "0123456789abcdefABCDEF"
+_JS_WS = JS_WHITESPACE
+
+
+def _link_token(text):
+    """The token of '/start <48 hex>' (any case of /start), else None."""
+    text = text.strip(_JS_WS)
+    if text[:6].lower() != "/start":
+        return None
+    rest = text[6:]
+    stripped = rest.lstrip(_JS_WS)
+    if stripped == rest or len(stripped) != 48 or any(c not in _HEX for c in stripped):
+        return None
+    return stripped
+
+
+def serial_link_chats(users, log):
+    """users: dicts of the users table; log: dicts of the request log.
+    Returns (outcomes: update_id -> (chat_id, user_id, linked), users by id)."""
+    import datetime as dt
+    state = {u["id"]: dict(u) for u in users}
+    active = {u["id"] for u in users if u["is_active"]}
+    events = []
+    seen = {}
+    for r in sorted(log, key=lambda r: r["seq"]):
+        body = parse_body(r["body"])
+        if r["method"] == "POST" and r["path"] == "/api/profile/telegram-token":
+            tok = body.get("token") if body else None
+            if (r["actor_id"] is not None and isinstance(tok, str) and len(tok) == 48
+                    and all(c in _HEX for c in tok) and r["actor_id"] in active):
+                events.append(((r["ts"], 0, r["seq"]), "issue", r["actor_id"], tok))
+        elif r["method"] == "DELETE" and r["path"] == "/api/profile/telegram":
+            if r["actor_id"] is not None:
+                events.append(((r["ts"], 1, r["seq"]), "unlink", r["actor_id"], None))
+        elif r["method"] == "POST" and r["path"] == "/api/telegram/webhook":
+            if not body or not _is_int(body.get("update_id")) or body["update_id"] in seen:
+                continue
+            seen[body["update_id"]] = True
+            msg = body.get("message") if isinstance(body.get("message"), dict) else {}
+            chat = msg.get("chat") if isinstance(msg.get("chat"), dict) else {}
+            chat_id = chat.get("id") if _is_int(chat.get("id")) else None
+            text = msg.get("text") if isinstance(msg.get("text"), str) else None
+            token = _link_token(text) if text is not None else None
+            if chat_id is not None and token is not None:
+                events.append(((r["ts"], 1, r["seq"]), "attempt", (body["update_id"], chat_id), token))
+    outcomes = {}
+    life = dt.timedelta(minutes=30)
+    for key, kind, who, token in sorted(events, key=lambda e: e[0]):
+        ts = key[0]
+        if kind == "issue":
+            if who in state:
+                state[who]["telegram_link_token"] = token
+                state[who]["telegram_link_expires_at"] = ts + life
+        elif kind == "unlink":
+            if who in state:
+                for c in ("telegram_chat_id", "telegram_link_token", "telegram_link_expires_at"):
+                    state[who][c] = None
+        else:
+            update_id, chat_id = who
+            for u in state.values():
+                if u["telegram_chat_id"] == chat_id:
+                    u["telegram_chat_id"] = None
+            holders = [u for u in state.values() if u["id"] in active
+                       and u["telegram_link_token"] == token
+                       and u["telegram_link_expires_at"] is not None
+                       and u["telegram_link_expires_at"] > ts]
+            if len(holders) == 1:
+                h = holders[0]
+                h["telegram_chat_id"] = chat_id
+                h["telegram_link_token"] = None
+                h["telegram_link_expires_at"] = None
+                outcomes[update_id] = (chat_id, h["id"], True)
+            else:
+                outcomes[update_id] = (chat_id, None, False)
+    return outcomes, state
