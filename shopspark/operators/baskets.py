@@ -257,3 +257,28 @@ def run_favorite_flags(spark, location):
 
 def run_favorite_counts(spark, location):
     return favorite_counts(ShopTables.open(spark, location))
+
+
+# Reference SQL (DuckDB over the stored tables) stating what some reads return.
+
+CART_LINES_SQL = """
+SELECT c.id, c.user_id, c.book_id, c.quantity, c.added_at, b.title, b.author, b.cover_url,
+       b.price, b.old_price, b.stock,
+       row_number() OVER (PARTITION BY c.user_id ORDER BY c.added_at DESC, c.id) AS position
+FROM cart c JOIN books b ON b.id = c.book_id
+"""
+
+CART_TOTALS_SQL = """
+SELECT c.user_id, SUM(c.quantity) AS quantity, SUM(c.quantity * b.price) AS amount
+FROM cart c JOIN books b ON b.id = c.book_id GROUP BY c.user_id
+"""
+
+FAVORITES_ADD_SQL = """
+SELECT actor_id AS user_id, CAST(json_extract(body, '$.book_id') AS BIGINT) AS book_id,
+       MIN(ts) AS added_at
+FROM api_requests
+WHERE method = 'POST' AND path = '/api/favorites' AND actor_id IS NOT NULL
+  AND json_valid(body) AND json_type(body::JSON) = 'OBJECT'
+  AND json_type(body::JSON, '$.book_id') IN ('UBIGINT', 'BIGINT')
+GROUP BY 1, 2
+"""

@@ -351,3 +351,45 @@ SELECT *, COUNT(*) OVER (PARTITION BY genre_id) AS shown FROM p WHERE position <
 DICTIONARY_LISTS_SQL = """
 SELECT row_number() OVER (ORDER BY name COLLATE "binary", id) AS position, id, name FROM genres
 """
+
+BOOKS_FULL_SQL = """
+WITH s AS (
+  SELECT book_id, SUM(rating) AS s, COUNT(*) AS n
+  FROM reviews WHERE status = 'approved' GROUP BY book_id)
+SELECT b.id, b.title, b.author, g.name AS genre, b.publisher_id, b.cover_type_id,
+       b.literature_type_id, b.year_published, b.pages, b.weight_g, b.dimensions, b.price,
+       b.old_price, b.stock, b.isbn, b.cover_url, b.description, b.is_active,
+       CAST(COALESCE((20 * s.s + s.n) // (2 * s.n), 0) AS DECIMAL(18, 0)) / 10 AS avg_rating,
+       COALESCE(s.n, 0) AS review_count
+FROM books b LEFT JOIN s ON s.book_id = b.id LEFT JOIN genres g ON g.id = b.genre_id
+"""
+
+CATALOG_TOTAL_POPULAR_SQL = """
+SELECT COUNT(DISTINCT b.id) AS total FROM books b
+WHERE b.is_active AND EXISTS (
+  SELECT 1 FROM book_tags bt JOIN tags t ON t.id = bt.tag_id
+  WHERE bt.book_id = b.id AND t.slug = 'popular')
+"""
+
+HOME_SHELVES_SQL = """
+WITH s AS (
+  SELECT book_id, SUM(rating) AS s, COUNT(*) AS n
+  FROM reviews WHERE status = 'approved' GROUP BY book_id),
+f AS (
+  SELECT bt.book_id, bool_or(t.slug = 'new') AS tag_new, bool_or(t.slug = 'popular') AS tag_popular
+  FROM book_tags bt JOIN tags t ON t.id = bt.tag_id GROUP BY bt.book_id),
+r AS (
+  SELECT b.id AS book_id, b.title, b.price, b.created_at,
+         CAST(COALESCE((20 * s.s + s.n) // (2 * s.n), 0) AS DECIMAL(18, 0)) / 10 AS avg_rating,
+         COALESCE(s.n, 0) AS review_count, COALESCE(f.tag_new, false) AS tag_new,
+         COALESCE(f.tag_popular, false) AS tag_popular
+  FROM books b LEFT JOIN s ON s.book_id = b.id LEFT JOIN f ON f.book_id = b.id
+  WHERE b.is_active)
+SELECT * FROM (
+  SELECT 'new' AS shelf, row_number() OVER (ORDER BY created_at DESC, book_id) AS position,
+         book_id, title, price, avg_rating, review_count FROM r WHERE tag_new
+  UNION ALL
+  SELECT 'popular', row_number() OVER (ORDER BY avg_rating DESC, book_id),
+         book_id, title, price, avg_rating, review_count FROM r WHERE tag_popular)
+WHERE position <= 12
+"""

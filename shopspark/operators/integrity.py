@@ -258,3 +258,34 @@ def run_delete_cascade(spark, location, genre_ids=(3,), output=None):
         df.write.mode("errorifexists").parquet(os.path.join(folder, name))
     report.write.mode("errorifexists").parquet(os.path.join(folder, "actions"))
     return spark.read.parquet(os.path.join(folder, "actions"))
+
+
+# Reference SQL (DuckDB over the stored tables) stating what some audits return.
+
+CHECK_FOREIGN_KEYS_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'books' AS "table", CAST(id AS VARCHAR) AS key, 'genre_id' AS "column" FROM books
+    WHERE genre_id IS NOT NULL AND genre_id NOT IN (SELECT id FROM genres)
+  UNION ALL SELECT 'book_tags', book_id || '|' || tag_id, 'book_id' FROM book_tags
+    WHERE book_id NOT IN (SELECT id FROM books)
+  UNION ALL SELECT 'book_tags', book_id || '|' || tag_id, 'tag_id' FROM book_tags
+    WHERE tag_id NOT IN (SELECT id FROM tags)
+  UNION ALL SELECT 'book_orders', CAST(id AS VARCHAR), 'user_id' FROM book_orders
+    WHERE user_id NOT IN (SELECT id FROM users)
+  UNION ALL SELECT 'order_lines', CAST(id AS VARCHAR), 'order_id' FROM order_lines
+    WHERE order_id NOT IN (SELECT id FROM book_orders)
+  UNION ALL SELECT 'order_lines', CAST(id AS VARCHAR), 'book_id' FROM order_lines
+    WHERE book_id NOT IN (SELECT id FROM books)
+  UNION ALL SELECT 'cart', CAST(id AS VARCHAR), 'user_id' FROM cart
+    WHERE user_id NOT IN (SELECT id FROM users)
+  UNION ALL SELECT 'cart', CAST(id AS VARCHAR), 'book_id' FROM cart
+    WHERE book_id NOT IN (SELECT id FROM books)
+  UNION ALL SELECT 'reviews', CAST(id AS VARCHAR), 'user_id' FROM reviews
+    WHERE user_id NOT IN (SELECT id FROM users)
+  UNION ALL SELECT 'reviews', CAST(id AS VARCHAR), 'book_id' FROM reviews
+    WHERE book_id NOT IN (SELECT id FROM books)
+  UNION ALL SELECT 'view_history', CAST(id AS VARCHAR), 'user_id' FROM view_history
+    WHERE user_id NOT IN (SELECT id FROM users)
+  UNION ALL SELECT 'view_history', CAST(id AS VARCHAR), 'book_id' FROM view_history
+    WHERE book_id NOT IN (SELECT id FROM books))
+"""

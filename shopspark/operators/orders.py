@@ -274,3 +274,76 @@ def run_order_items_responses(spark, location):
 def run_patch_orders(spark, location, output=None):
     return write_applied(spark, "patch_orders", "book_orders",
                          patch_orders(ShopTables.open(spark, location)), output)
+
+
+# Reference SQL (DuckDB over the stored tables) stating what some reads return.
+
+ORDER_ITEM_COUNTS_SQL = """
+SELECT o.id AS order_id, COALESCE(SUM(l.quantity), 0) AS item_count
+FROM book_orders o LEFT JOIN order_lines l ON l.order_id = o.id
+GROUP BY o.id
+"""
+
+ORDER_LINES_DETAIL_SQL = """
+SELECT l.id, l.order_id, l.book_id, l.quantity, l.price_at_order, b.title, b.author, b.cover_url,
+       row_number() OVER (PARTITION BY l.order_id ORDER BY l.id) AS position
+FROM order_lines l LEFT JOIN books b ON b.id = l.book_id
+"""
+
+USER_ORDERS_SQL = """
+WITH items AS (
+  SELECT l.order_id, SUM(l.quantity) AS item_count,
+         list(struct_pack(book_id := l.book_id, title := b.title, author := b.author,
+                          cover_url := b.cover_url, quantity := l.quantity,
+                          price := l.price_at_order) ORDER BY l.id) AS items
+  FROM order_lines l LEFT JOIN books b ON b.id = l.book_id GROUP BY l.order_id)
+SELECT o.id, o.user_id, o.status, o.total_amount, o.delivery_address, o.tracking_number,
+       o.delivery_note, o.created_at, COALESCE(i.item_count, 0) AS item_count,
+       COALESCE(i.items, []) AS items,
+       row_number() OVER (PARTITION BY o.user_id ORDER BY o.created_at DESC, o.id) AS position
+FROM book_orders o LEFT JOIN items i ON i.order_id = o.id
+"""
+
+ORDERS_FULL_SQL = """
+WITH items AS (
+  SELECT l.order_id,
+         list(struct_pack(book_id := l.book_id, title := b.title, author := b.author,
+                          cover_url := b.cover_url, quantity := l.quantity,
+                          price := l.price_at_order) ORDER BY l.id) AS items
+  FROM order_lines l JOIN books b ON b.id = l.book_id GROUP BY l.order_id)
+SELECT o.id, o.status, o.total_amount, o.promo_code, o.discount_amount, o.delivery_address,
+       o.tracking_number, o.delivery_note, o.created_at, o.updated_at, u.id AS user_id,
+       u.login AS user_login, u.email AS user_email, u.first_name AS user_first_name,
+       u.last_name AS user_last_name, u.phone AS user_phone, i.items
+FROM book_orders o JOIN users u ON u.id = o.user_id JOIN items i ON i.order_id = o.id
+"""
+
+ORDER_SEARCH_DELIVERED_77_SQL = """
+SELECT o.id FROM book_orders o JOIN users u ON u.id = o.user_id
+WHERE o.status = 'delivered'
+  AND (CAST(o.id AS VARCHAR) LIKE '%77%' OR lower(u.email) LIKE '%77%')
+"""
+
+AUTHORIZE_REQUESTS_SQL = """
+WITH r AS (
+  SELECT seq, actor_id, actor_role,
+         method || ' ' || regexp_replace(path,
+           '/([0-9]+|[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12})(/|$)',
+           '/:id\\2', 'g') AS route,
+         TRY_CAST(regexp_extract(path, '^/api/orders/([0-9]+)/items$', 1) AS BIGINT) AS order_id
+  FROM api_requests),
+owners AS (SELECT id, list(user_id) AS owners FROM book_orders GROUP BY id)
+SELECT r.seq,
+  CASE
+    WHEN r.actor_id IS NULL AND r.route NOT IN ('POST /api/auth/register', 'POST /api/auth/login',
+         'POST /api/telegram/webhook', 'POST /api/promo/check') THEN 'unauthenticated'
+    WHEN COALESCE(r.actor_role, '') <> 'admin' AND r.route IN ('POST /api/books',
+         'PUT /api/books/:id', 'DELETE /api/books/:id', 'PATCH /api/orders/:id',
+         'PATCH /api/reviews/:id', 'DELETE /api/reviews/:id', 'PUT /api/users/:id',
+         'DELETE /api/users/:id') THEN 'forbidden'
+    WHEN r.route = 'GET /api/orders/:id/items' AND o.id IS NULL THEN 'not_found'
+    WHEN r.route = 'GET /api/orders/:id/items' AND COALESCE(r.actor_role, '') <> 'admin'
+         AND NOT COALESCE(list_contains(o.owners, r.actor_id), false) THEN 'forbidden'
+    ELSE 'ok' END AS verdict
+FROM r LEFT JOIN owners o ON o.id = r.order_id AND r.route = 'GET /api/orders/:id/items'
+"""

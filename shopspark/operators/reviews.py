@@ -148,3 +148,19 @@ def run_moderate_reviews(spark, location, output=None):
 def run_delete_reviews(spark, location, output=None):
     return write_applied(spark, "delete_reviews", "reviews",
                          delete_reviews(ShopTables.open(spark, location)), output)
+
+
+# Reference SQL (DuckDB over the stored tables) stating what some reads return.
+
+BOOK_REVIEWS_APPROVED_SQL = """
+SELECT r.id, r.book_id, r.user_id, r.rating, r.text, r.created_at, u.first_name, u.last_name,
+       u.login,
+       row_number() OVER (PARTITION BY r.book_id ORDER BY r.created_at DESC, r.id) AS position
+FROM reviews r JOIN users u ON u.id = r.user_id WHERE r.status = 'approved'
+"""
+
+MODERATION_QUEUE_SQL = """
+SELECT r.*, u.first_name, u.last_name, b.title AS book_title,
+       row_number() OVER (ORDER BY r.created_at DESC, r.id) AS position
+FROM reviews r JOIN users u ON u.id = r.user_id JOIN books b ON b.id = r.book_id
+"""

@@ -47,3 +47,15 @@ def run_latest_views(spark, location, limit=20, order="book_id"):
 
 def run_book_viewers_approx(spark, location):
     return book_viewers_approx(ShopTables.open(spark, location))
+
+
+# Reference SQL (DuckDB over the stored tables) stating what some reads return.
+
+LATEST_VIEWS_SQL = """
+WITH v AS (
+  SELECT user_id, book_id, MAX(viewed_at) AS viewed_at FROM view_history
+  WHERE book_id IN (SELECT id FROM books) GROUP BY user_id, book_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY book_id) AS position FROM v)
+SELECT r.user_id, r.book_id, r.viewed_at, b.title, b.author, b.price, b.cover_url, r.position
+FROM r JOIN books b ON b.id = r.book_id WHERE r.position <= 20
+"""

@@ -55,7 +55,7 @@ def canon(value):
     if isinstance(value, (list, tuple)):
         return tuple(canon(v) for v in value)
     if isinstance(value, dict):
-        return tuple((k, canon(v)) for k, v in value.items())
+        return tuple(canon(v) for v in value.values())
     if hasattr(value, "asDict"):
         return tuple(canon(v) for v in value)
     return value
