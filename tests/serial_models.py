@@ -195,3 +195,33 @@ def serial_link_chats(users, log):
             else:
                 outcomes[update_id] = (chat_id, None, False)
     return outcomes, state
+
+
+def serial_register(users, log):
+    """Sign-ups one by one: returns seq -> reason (None when accepted)."""
+    logins = {u["login"] for u in users}
+    emails = {u["email"] for u in users}
+    out = {}
+    for r in sorted(log, key=lambda r: r["seq"]):
+        if not (r["method"] == "POST" and r["path"] == "/api/auth/register"):
+            continue
+        body = parse_body(r["body"])
+        if body is None and r["body"] is not None:
+            out[r["seq"]] = "malformed"
+            continue
+        body = body or {}
+        login = body.get("login")
+        email = body.get("email")
+        login = login.strip(JS_WHITESPACE) if isinstance(login, str) else login
+        email = email.strip(JS_WHITESPACE) if isinstance(email, str) else email
+        pw = body.get("password_hash")
+        if not login or not email or not pw:
+            out[r["seq"]] = "missing_fields"
+            continue
+        if login in logins or email in emails:
+            out[r["seq"]] = "taken"
+            continue
+        logins.add(login)
+        emails.add(email)
+        out[r["seq"]] = None
+    return out
