@@ -113,13 +113,17 @@ def cart_set(t: ShopTables) -> Applied:
 
 
 def cart_remove(t: ShopTables) -> Applied:
-    """Remove logged cart lines; a pair without rows is a no-op."""
+    """Remove logged cart lines (or whole carts); a pair without rows is a no-op."""
     reqs = R.route_requests(t, "DELETE /api/cart/:id")
     cmds = (reqs.withColumn("book_id", R.path_id())
             .withColumn("reason", first_reason(unauthenticated())))
     gone = accepted(cmds).select(F.col("actor_id").alias("user_id"), "book_id").distinct()
-    return Applied(t.cart.join(gone, ["user_id", "book_id"], "left_anti").select(*CART_COLUMNS),
-                   rejects_of(cmds))
+    clears = (R.route_requests(t, "DELETE /api/cart")
+              .withColumn("reason", first_reason(unauthenticated())))
+    emptied = accepted(clears).select(F.col("actor_id").alias("user_id")).distinct()
+    kept = (t.cart.join(gone, ["user_id", "book_id"], "left_anti")
+            .join(emptied, "user_id", "left_anti").select(*CART_COLUMNS))
+    return Applied(kept, rejects_of(cmds).unionByName(rejects_of(clears)))
 
 
 # ---------------------------------------------------------------- favorites

@@ -94,6 +94,10 @@ def running_total_before(df: DataFrame, key: str, order: str, value: str,
             .drop("_bucket", "_inside", "_before_bucket"))
 
 
+# Rounds the most recent admission needed (for monitoring and tests).
+last_rounds = 0
+
+
 class RoundLimitExceeded(RuntimeError):
     """Serial admission did not settle within the allowed number of rounds."""
 
@@ -136,8 +140,10 @@ def admit_serially(spark: SparkSession, claims: DataFrame, capacity: DataFrame,
     lines = lines.checkpoint()
     state = commands.withColumn("status", F.lit("pending")).checkpoint()
 
-    for _ in range(max_rounds):
+    global last_rounds
+    for rounds in range(max_rounds):
         pending = state.filter(F.col("status") == "pending").count()
+        last_rounds = rounds
         if pending == 0:
             break
         contested = (lines.filter("contested").join(state, "seq")

@@ -136,5 +136,88 @@ def path_id(cast: str = "bigint") -> Column:
     return F.col("target").try_cast(cast) if cast != "string" else F.col("target")
 
 
-def run_read_request_log(spark, location):
-    return read_request_log(ShopTables.open(spark, location))
+# Body fields of each route and the types they are read as.
+_BOOK_FIELDS = [("title", "string"), ("author", "string"), ("genre_id", "bigint"),
+                ("publisher_id", "bigint"), ("cover_type_id", "bigint"),
+                ("literature_type_id", "bigint"), ("year_published", "int"), ("pages", "int"),
+                ("weight_g", "int"), ("dimensions", "string"), ("price", "decimal(10,2)"),
+                ("old_price", "decimal(10,2)"), ("stock", "int"), ("isbn", "string"),
+                ("cover_url", "string"), ("description", "string"), ("is_active", "boolean"),
+                ("tag_new", "boolean"), ("tag_popular", "boolean")]
+ROUTE_FIELDS: dict[str, list[tuple[str, str]]] = {
+    "POST /api/history": [("book_id", "bigint")],
+    "POST /api/cart": [("book_id", "bigint"), ("quantity", "bigint")],
+    "PATCH /api/cart/:id": [("quantity", "bigint")],
+    "DELETE /api/cart/:id": [],
+    "DELETE /api/cart": [],
+    "POST /api/favorites": [("book_id", "bigint")],
+    "DELETE /api/favorites/:id": [],
+    "POST /api/reviews": [("book_id", "bigint"), ("rating", "double"), ("text", "string")],
+    "PATCH /api/reviews/:id": [("status", "string")],
+    "DELETE /api/reviews/:id": [],
+    "POST /api/orders": [("items", "array<struct<book_id:bigint,quantity:bigint>>"),
+                         ("delivery_address", "string"), ("promo_code", "string")],
+    "PATCH /api/orders/:id": [("status", "string"), ("delivery_note", "string"),
+                              ("tracking_number", "string")],
+    "GET /api/orders/:id/items": [],
+    "POST /api/auth/register": [("user_id", "string"), ("login", "string"), ("email", "string"),
+                                ("password_hash", "string"), ("first_name", "string"),
+                                ("last_name", "string"), ("phone", "string")],
+    "POST /api/auth/login": [("login", "string")],
+    "PUT /api/profile": [("first_name", "string"), ("last_name", "string"),
+                         ("email", "string"), ("phone", "string")],
+    "PUT /api/users/:id": [("first_name", "string"), ("last_name", "string"),
+                           ("email", "string"), ("role", "string"), ("is_active", "boolean"),
+                           ("password_hash", "string")],
+    "DELETE /api/users/:id": [],
+    "POST /api/books": _BOOK_FIELDS,
+    "PUT /api/books/:id": _BOOK_FIELDS,
+    "DELETE /api/books/:id": [],
+    "POST /api/profile/telegram-token": [("token", "string")],
+    "DELETE /api/profile/telegram": [],
+    "POST /api/telegram/webhook": [("update_id", "bigint"), ("message.chat.id", "bigint"),
+                                   ("message.text", "string")],
+    "POST /api/promo/check": [("code", "string")],
+}
+
+
+def route_table_name(route: str) -> str:
+    """A folder name for a route: 'PATCH /api/cart/:id' -> 'patch_cart_id'."""
+    method, path = route.split(" ", 1)
+    parts = [p.lstrip(":").replace("-", "_") for p in path.split("/") if p and p != "api"]
+    return "_".join([method.lower()] + parts)
+
+
+def typed_commands(parsed: DataFrame, route: str) -> DataFrame:
+    """Well-formed requests of one route with their body fields typed."""
+    fields = [F.try_variant_get(F.col(PAYLOAD), f"$.{name}", dtype)
+              .alias(name.replace(".", "_")) for name, dtype in ROUTE_FIELDS[route]]
+    return (parsed.filter((F.col("route") == route) & F.col("reason").isNull())
+            .select("seq", "ts", "actor_id", "actor_role", "target", "set_fields", *fields))
+
+
+def write_command_tables(t: ShopTables, folder: str) -> DataFrame:
+    """Write one typed command table per route and a quarantine of malformed rows.
+
+    The log is parsed once and persisted; each route's table is a filtered
+    projection of it. Returns the quarantine (``seq, route, reason, body``).
+    """
+    import os
+    parsed = parse_requests(t.api_requests).persist()
+    for route in ROUTE_FIELDS:
+        typed_commands(parsed, route).write.parquet(os.path.join(folder, route_table_name(route)))
+    quarantine = (parsed.filter(F.col("reason").isNotNull())
+                  .select("seq", "route", "reason", "body"))
+    quarantine.write.parquet(os.path.join(folder, "quarantine"))
+    unrouted = parsed.filter(~F.col("route").isin(*ROUTE_FIELDS)).select("seq", "route", "body")
+    unrouted.write.parquet(os.path.join(folder, "unrouted"))
+    parsed.unpersist()
+    return t.spark.read.parquet(os.path.join(folder, "quarantine"))
+
+
+def run_read_request_log(spark, location, output=None):
+    """The typed command table; the per-route tables are written to ``output``."""
+    from shopspark.session import scratch_path
+    t = ShopTables.open(spark, location)
+    write_command_tables(t, output or scratch_path(spark, "commands"))
+    return read_request_log(t)
