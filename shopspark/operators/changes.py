@@ -68,10 +68,10 @@ def last_ts_by_seq(cmds: DataFrame, keys: list[str], name: str = "last_ts") -> D
     return cmds.groupBy(*keys).agg(F.max_by("ts", "seq").alias(name))
 
 
-def running_total_before(df: DataFrame, key: str, order: str, value: str,
-                         out: str, bucket_width: int) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over rows with the same ``key`` and a
-    strictly smaller ``order``.
+def running_totals_before(df: DataFrame, key: str, order: str, values: dict[str, str],
+                          bucket_width: int) -> DataFrame:
+    """Add, for each ``out: value`` pair, the sum of ``value`` over rows with the
+    same ``key`` and a strictly smaller ``order``.
 
     A plain window partitioned by ``key`` would put a hot key (the best-selling
     book) into one task. Here ``order`` is cut into buckets of ``bucket_width``:
@@ -80,18 +80,28 @@ def running_total_before(df: DataFrame, key: str, order: str, value: str,
     """
     b = F.floor(F.col(order) / F.lit(bucket_width)).cast("long")
     rows = df.withColumn("_bucket", b)
-    bucket_totals = (rows.groupBy(key, "_bucket").agg(F.sum(value).alias("_bt")))
+    bucket_totals = rows.groupBy(key, "_bucket").agg(
+        *[F.sum(v).alias(f"_bt_{out}") for out, v in values.items()])
     w_buckets = (Window.partitionBy(key).orderBy("_bucket")
                  .rowsBetween(Window.unboundedPreceding, -1))
-    before_bucket = bucket_totals.select(key, "_bucket",
-                                         F.coalesce(F.sum("_bt").over(w_buckets), F.lit(0))
-                                         .alias("_before_bucket"))
+    before_bucket = bucket_totals.select(
+        key, "_bucket", *[F.coalesce(F.sum(f"_bt_{out}").over(w_buckets), F.lit(0))
+                          .alias(f"_bb_{out}") for out in values])
     w_inside = (Window.partitionBy(key, "_bucket").orderBy(F.col(order))
                 .rangeBetween(Window.unboundedPreceding, -1))
-    inside = rows.withColumn("_inside", F.coalesce(F.sum(value).over(w_inside), F.lit(0)))
-    return (inside.join(before_bucket, [key, "_bucket"], "left")
-            .withColumn(out, F.col("_inside") + F.coalesce("_before_bucket", F.lit(0)))
-            .drop("_bucket", "_inside", "_before_bucket"))
+    inside = rows
+    for out, v in values.items():
+        inside = inside.withColumn(f"_in_{out}", F.coalesce(F.sum(v).over(w_inside), F.lit(0)))
+    joined = inside.join(before_bucket, [key, "_bucket"], "left")
+    for out in values:
+        joined = joined.withColumn(out, F.col(f"_in_{out}") + F.coalesce(f"_bb_{out}", F.lit(0)))
+    return joined.drop("_bucket", *[f"_in_{o}" for o in values], *[f"_bb_{o}" for o in values])
+
+
+def running_total_before(df: DataFrame, key: str, order: str, value: str,
+                         out: str, bucket_width: int) -> DataFrame:
+    """``running_totals_before`` for a single value column."""
+    return running_totals_before(df, key, order, {out: value}, bucket_width)
 
 
 # Rounds the most recent admission needed (for monitoring and tests).
@@ -114,8 +124,7 @@ def admit_serially(spark: SparkSession, claims: DataFrame, capacity: DataFrame,
     nothing. Lines of one command are each checked against the same remaining
     capacity.
 
-    Returns ``(seq, accepted, failed_line)`` for every command in ``claims``,
-    ``failed_line`` being the smallest line that did not fit.
+    Returns ``(seq, accepted)`` for every command in ``claims``.
 
     The rounds: a pending command is rejected when some line cannot fit even
     against earlier accepted demand, and accepted when all lines fit even
@@ -146,13 +155,16 @@ def admit_serially(spark: SparkSession, claims: DataFrame, capacity: DataFrame,
         last_rounds = rounds
         if pending == 0:
             break
-        contested = (lines.filter("contested").join(state, "seq")
-                     .filter(F.col("status") != "rejected")
+        live = (lines.filter("contested").join(state, "seq")
+                .filter(F.col("status") != "rejected"))
+        # Only items with an undecided line need new sums.
+        open_items = live.filter(F.col("status") == "pending").select("item").distinct()
+        contested = (live.join(open_items, "item", "left_semi")
                      .withColumn("acc", F.when(F.col("status") == "accepted", F.col("demand"))
                                  .otherwise(F.lit(0))))
-        contested = running_total_before(contested, "item", "seq", "acc", "acc_before", bucket_width)
-        contested = running_total_before(contested, "item", "seq", "demand", "live_before",
-                                         bucket_width)
+        contested = running_totals_before(contested, "item", "seq",
+                                          {"acc_before": "acc", "live_before": "demand"},
+                                          bucket_width)
         verdict_lines = (contested.filter(F.col("status") == "pending")
                          .select("seq",
                                  (F.col("demand") > F.col("capacity") - F.col("acc_before"))
@@ -172,14 +184,4 @@ def admit_serially(spark: SparkSession, claims: DataFrame, capacity: DataFrame,
     else:
         raise RoundLimitExceeded(f"admission not settled after {max_rounds} rounds")
 
-    # Reasons: the first line that does not fit against earlier accepted demand.
-    accepted_demand = (lines.join(state, "seq")
-                       .withColumn("acc", F.when(F.col("status") == "accepted", F.col("demand"))
-                                   .otherwise(F.lit(0))))
-    judged = running_total_before(accepted_demand.filter("contested"), "item", "seq", "acc",
-                                  "acc_before", bucket_width)
-    failed = (judged.filter((F.col("status") == "rejected")
-                            & (F.col("demand") > F.col("capacity") - F.col("acc_before")))
-              .groupBy("seq").agg(F.min("line").alias("failed_line")))
-    return (state.join(failed, "seq", "left")
-            .select("seq", (F.col("status") == "accepted").alias("accepted"), "failed_line"))
+    return state.select("seq", (F.col("status") == "accepted").alias("accepted"))
