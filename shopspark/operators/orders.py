@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shopspark import schemas
 from shopspark.functions.labels import order_status_label, unit_word
 from shopspark.functions.numbers import money_text
+from shopspark.functions.ranking import global_position
 from shopspark.functions.text import contains_like
 from shopspark.operators.changes import (
     Applied, accepted, first_reason, malformed, not_admin, rejects_of, unauthenticated,
@@ -99,10 +100,10 @@ def order_search(t: ShopTables, status: str | None = None, search: str | None =
 def admin_orders(t: ShopTables, status: str | None = None, search: str | None = None) -> DataFrame:
     """Admin order list: all order columns, buyer contact, units and lines."""
     found = order_search_filter(t.book_orders, t.users, status, search)
-    w = Window.orderBy(F.col("created_at").desc(), F.col("id").asc())
-    return (_with_lines(found, t)
-            .select(*ORDER_COLUMNS, "email", "first_name", "last_name", "item_count", "items")
-            .withColumn("position", F.row_number().over(w).cast("int")))
+    return global_position(
+        _with_lines(found, t).select(*ORDER_COLUMNS, "email", "first_name", "last_name",
+                                     "item_count", "items"),
+        [F.col("created_at").desc(), F.col("id").asc()])
 
 
 def orders_full(t: ShopTables) -> DataFrame:
@@ -347,3 +348,16 @@ SELECT r.seq,
     ELSE 'ok' END AS verdict
 FROM r LEFT JOIN owners o ON o.id = r.order_id AND r.route = 'GET /api/orders/:id/items'
 """
+
+ADMIN_ORDERS_SQL = """
+WITH items AS (
+  SELECT l.order_id, SUM(l.quantity) AS item_count,
+         list(struct_pack(book_id := l.book_id, title := b.title, author := b.author,
+                          cover_url := b.cover_url, quantity := l.quantity,
+                          price := l.price_at_order) ORDER BY l.id) AS items
+  FROM order_lines l LEFT JOIN books b ON b.id = l.book_id GROUP BY l.order_id)
+SELECT o.*, u.email, u.first_name, u.last_name, COALESCE(i.item_count, 0) AS item_count,
+       COALESCE(i.items, []) AS items,
+       row_number() OVER (ORDER BY o.created_at DESC, o.id) AS position
+FROM book_orders o JOIN users u ON u.id = o.user_id LEFT JOIN items i ON i.order_id = o.id
+"""

@@ -16,6 +16,7 @@ CASES = [
     (orders.run_order_item_counts, orders.ORDER_ITEM_COUNTS_SQL),
     (orders.run_order_lines_detail, orders.ORDER_LINES_DETAIL_SQL),
     (orders.run_user_orders, orders.USER_ORDERS_SQL),
+    (orders.run_admin_orders, orders.ADMIN_ORDERS_SQL),
     (orders.run_orders_full, orders.ORDERS_FULL_SQL),
     (orders.run_order_search, orders.ORDER_SEARCH_DELIVERED_77_SQL),
     (orders.run_authorize_requests, orders.AUTHORIZE_REQUESTS_SQL),
