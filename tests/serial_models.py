@@ -225,3 +225,191 @@ def serial_register(users, log):
         emails.add(email)
         out[r["seq"]] = None
     return out
+
+
+ORDER_STATUSES = ("processing", "confirmed", "shipping", "delivered", "cancelled")
+
+
+def _path_id(path, prefix, numeric=True):
+    if not path.startswith(prefix):
+        return None
+    rest = path[len(prefix):]
+    if "/" in rest or not rest:
+        return None
+    if numeric:
+        return int(rest) if rest.isdigit() else None
+    return rest
+
+
+def _route(log, method, path):
+    return [r for r in sorted(log, key=lambda r: r["seq"])
+            if r["method"] == method and r["path"] == path]
+
+
+def _trim(v):
+    return v.strip(JS_WHITESPACE) if isinstance(v, str) else ("" if v is None else str(v))
+
+
+def serial_update_profiles(users, log):
+    """Returns (rejects seq->reason, users by id)."""
+    state = {u["id"]: dict(u) for u in users}
+    rejects = {}
+    for r in _route(log, "PUT", "/api/profile"):
+        body = parse_body(r["body"])
+        if r["actor_id"] is None:
+            rejects[r["seq"]] = "unauthenticated"
+            continue
+        if body is None and r["body"] is not None:
+            rejects[r["seq"]] = "malformed"
+            continue
+        body = body or {}
+        u = next((x for x in users if x["id"] == r["actor_id"] and x["is_active"]), None)
+        if u is None:
+            rejects[r["seq"]] = "not_found"
+            continue
+        email = _trim(body.get("email")).lower()
+        if email == "":
+            rejects[r["seq"]] = "missing_email"
+            continue
+        if any(x["email"] == email and x["id"] != r["actor_id"] for x in users):
+            rejects[r["seq"]] = "taken"
+            continue
+        s = state[r["actor_id"]]
+        s.update(first_name=_trim(body.get("first_name")), last_name=_trim(body.get("last_name")),
+                 email=email, phone=_trim(body.get("phone")), updated_at=r["ts"])
+    return rejects, state
+
+
+def serial_patch_users(users, log):
+    state = {u["id"]: dict(u) for u in users}
+    rejects = {}
+    for r in sorted(log, key=lambda r: r["seq"]):
+        if r["method"] != "PUT":
+            continue
+        target = _path_id(r["path"], "/api/users/", numeric=False)
+        if target is None:
+            continue
+        body = parse_body(r["body"])
+        if r["actor_id"] is None:
+            rejects[r["seq"]] = "unauthenticated"
+        elif r["actor_role"] != "admin":
+            rejects[r["seq"]] = "forbidden"
+        elif body is None and r["body"] is not None:
+            rejects[r["seq"]] = "malformed"
+        else:
+            body = body or {}
+            fields = [f for f in ("first_name", "last_name", "email", "role", "is_active") if f in body]
+            pw = body.get("password_hash")
+            if not fields and not (isinstance(pw, str) and pw):
+                rejects[r["seq"]] = "empty_patch"
+            elif ("role" in body and body["role"] not in ("user", "admin")) or \
+                    ("is_active" in body and body["is_active"] is None):
+                rejects[r["seq"]] = "bad_value"
+            elif target not in state:
+                rejects[r["seq"]] = "not_found"
+            else:
+                s = state[target]
+                for f in fields:
+                    s[f] = body[f]
+                if isinstance(pw, str) and pw:
+                    s["password_hash"] = pw
+                s["updated_at"] = r["ts"]
+    return rejects, state
+
+
+def serial_moderate(reviews, log):
+    state = {}
+    for rv in reviews:
+        state.setdefault(rv["id"], []).append(dict(rv))
+    rejects = {}
+    for r in sorted(log, key=lambda r: r["seq"]):
+        if r["method"] != "PATCH":
+            continue
+        rid = _path_id(r["path"], "/api/reviews/")
+        if rid is None:
+            continue
+        body = parse_body(r["body"])
+        if r["actor_id"] is None:
+            rejects[r["seq"]] = "unauthenticated"
+        elif r["actor_role"] != "admin":
+            rejects[r["seq"]] = "forbidden"
+        elif body is None and r["body"] is not None:
+            rejects[r["seq"]] = "malformed"
+        elif (body or {}).get("status") not in ("pending", "approved", "hidden"):
+            rejects[r["seq"]] = "bad_status"
+        elif rid not in state:
+            rejects[r["seq"]] = "not_found"
+        else:
+            for rv in state[rid]:
+                rv["status"] = body["status"]
+    return rejects, [rv for rows in state.values() for rv in rows]
+
+
+def serial_cart_set(cart, log):
+    rows = [dict(c) for c in cart]
+    rejects = {}
+    for r in sorted(log, key=lambda r: r["seq"]):
+        if r["method"] != "PATCH":
+            continue
+        book = _path_id(r["path"], "/api/cart/")
+        if book is None:
+            continue
+        body = parse_body(r["body"])
+        if r["actor_id"] is None:
+            rejects[r["seq"]] = "unauthenticated"
+            continue
+        if body is None and r["body"] is not None:
+            rejects[r["seq"]] = "malformed"
+            continue
+        body = body or {}
+        if "quantity" not in body:
+            rejects[r["seq"]] = "missing_quantity"
+            continue
+        q = body["quantity"]
+        mine = [c for c in rows if c["user_id"] == r["actor_id"] and c["book_id"] == book]
+        if q is None or (isinstance(q, (int, float)) and not isinstance(q, bool) and q < 1):
+            rows = [c for c in rows if c not in mine]
+        else:
+            for c in mine:
+                c["quantity"] = q
+    return rejects, rows
+
+
+def serial_favorites(log):
+    """favorites_apply: (user, book) -> added_at."""
+    state = {}
+    for r in sorted(log, key=lambda r: r["seq"]):
+        if r["actor_id"] is None:
+            continue
+        if r["method"] == "POST" and r["path"] == "/api/favorites":
+            body = parse_body(r["body"])
+            if not body or not _is_int(body.get("book_id")):
+                continue
+            state.setdefault((r["actor_id"], body["book_id"]), r["ts"])
+        elif r["method"] == "DELETE":
+            book = _path_id(r["path"], "/api/favorites/")
+            if book is not None:
+                state.pop((r["actor_id"], book), None)
+    return state
+
+
+def serial_token_issues(users, log):
+    state = {u["id"]: dict(u) for u in users}
+    active = {u["id"] for u in users if u["is_active"]}
+    rejects = {}
+    import datetime as dt
+    for r in _route(log, "POST", "/api/profile/telegram-token"):
+        body = parse_body(r["body"])
+        tok = (body or {}).get("token")
+        if r["actor_id"] is None:
+            rejects[r["seq"]] = "unauthenticated"
+        elif body is None or not isinstance(tok, str) or len(tok) != 48 or \
+                any(c not in _HEX for c in tok):
+            rejects[r["seq"]] = "malformed"
+        elif r["actor_id"] not in active:
+            rejects[r["seq"]] = "not_found"
+        else:
+            s = state[r["actor_id"]]
+            s.update(telegram_link_token=tok,
+                     telegram_link_expires_at=r["ts"] + dt.timedelta(minutes=30), updated_at=r["ts"])
+    return rejects, state
