@@ -123,21 +123,29 @@ def orders_full(t: ShopTables) -> DataFrame:
 
 
 def order_receipts(t: ShopTables) -> DataFrame:
-    """Customer order summary with Russian labels and texts."""
+    """Customer order summary with Russian labels and texts.
+
+    Units and line counts are plain aggregates; only the first five lines of
+    each order (a per-partition group limit) are joined to titles and
+    collected, so a very long order never builds a large array.
+    """
     books = t.books.select(F.col("id").alias("book_id"), "title")
+    totals = (t.order_lines.groupBy("order_id")
+              .agg(F.sum("quantity").cast("long").alias("units"),
+                   F.count(F.lit(1)).alias("lines")))
+    w = Window.partitionBy("order_id").orderBy("id")
+    first_lines = (t.order_lines.withColumn("_rn", F.row_number().over(w))
+                   .filter(F.col("_rn") <= 5).join(books, "book_id", "left"))
     title = F.coalesce(F.col("title"), F.concat(F.lit("Книга #"), F.col("book_id").cast("string")))
-    per_order = (t.order_lines.join(books, "book_id", "left")
-                 .groupBy("order_id")
-                 .agg(F.sum("quantity").cast("long").alias("units"),
-                      F.count(F.lit(1)).alias("lines"),
-                      F.sort_array(F.collect_list(F.struct(F.col("id"), title.alias("t"))))
-                      .alias("_titles")))
-    o = t.book_orders.join(per_order.withColumnRenamed("order_id", "id"), "id", "left")
+    firsts = (first_lines.groupBy("order_id")
+              .agg(F.sort_array(F.collect_list(F.struct(F.col("_rn"), title.alias("t"))))
+                   .alias("_titles")))
+    o = (t.book_orders.join(totals.withColumnRenamed("order_id", "id"), "id", "left")
+         .join(firsts.withColumnRenamed("order_id", "id"), "id", "left"))
     units = F.coalesce("units", F.lit(0)).cast("long")
     lines = F.coalesce("lines", F.lit(0)).cast("long")
     unit_count = F.when(units == 0, lines).otherwise(units)
-    titles = F.coalesce(F.transform(F.slice("_titles", 1, 5), lambda x: x["t"]),
-                        F.array().cast("array<string>"))
+    titles = F.coalesce(F.transform("_titles", lambda x: x["t"]), F.array().cast("array<string>"))
     return o.select(
         F.col("id").alias("order_id"),
         F.date_format("created_at", "dd.MM.yyyy").alias("order_date"),

@@ -35,10 +35,13 @@ def book_viewers_approx(t: ShopTables, rsd: float = VIEWERS_RSD) -> DataFrame:
 
     Each task builds partial sketches, so the best-seller's many views never
     meet in one place as rows; repeated and late rows count once per user.
+    The sketches are reduced per book before the join to books, so the join
+    sees one row per book.
     """
     ids = t.books.select(F.col("id").alias("book_id"))
-    return (t.view_history.join(ids, "book_id", "left_semi").groupBy("book_id")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("viewers")))
+    return (t.view_history.groupBy("book_id")
+            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("viewers"))
+            .join(ids, "book_id", "left_semi"))
 
 
 def run_latest_views(spark, location, limit=20, order="book_id"):
