@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopspark.session import checkpoint_dir
+from shopspark.session import checkpoint_dir, materialize
 
 
 @dataclass
@@ -146,8 +146,8 @@ def admit_serially(spark: SparkSession, claims: DataFrame, capacity: DataFrame,
              .withColumn("contested", F.col("capacity").isNotNull()
                          & (F.col("_total") > F.col("capacity")))
              .drop("_total"))
-    lines = lines.checkpoint()
-    state = commands.withColumn("status", F.lit("pending")).checkpoint()
+    lines = lines.transform(materialize)
+    state = commands.withColumn("status", F.lit("pending")).transform(materialize)
 
     global last_rounds
     for rounds in range(max_rounds):
@@ -180,7 +180,7 @@ def admit_serially(spark: SparkSession, claims: DataFrame, capacity: DataFrame,
                              .when(F.coalesce("fits", F.lit(True)), F.lit("accepted"))
                              .otherwise(F.lit("pending")))
                  .select("seq", "status")
-                 .checkpoint())
+                 .transform(materialize))
     else:
         raise RoundLimitExceeded(f"admission not settled after {max_rounds} rounds")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Shop timestamps are instants in UTC; dates and texts are written in UTC.
 SHOP_TIME_ZONE = "UTC"
@@ -69,3 +69,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     base = checkpoint_dir(spark)
     base = base[len("file:"):] if base.startswith("file:") else base
     return os.path.join(base, f"{name}-{os.urandom(6).hex()}")
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet beside the checkpoints and read it back.
+
+    Like ``checkpoint()`` this cuts the lineage (a lost executor recomputes
+    nothing before this point), but the result is a file scan with its real
+    size, so the optimizer keeps sensible size estimates for later joins.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

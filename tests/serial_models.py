@@ -413,3 +413,125 @@ def serial_token_issues(users, log):
             s.update(telegram_link_token=tok,
                      telegram_link_expires_at=r["ts"] + dt.timedelta(minutes=30), updated_at=r["ts"])
     return rejects, state
+
+
+def serial_account_replay(users, log):
+    """All account commands and link attempts one at a time in seq order.
+    Returns (rejects seq -> reason, final users by id)."""
+    import datetime as dt
+    state = {u["id"]: dict(u) for u in users}
+    rejects = {}
+    seen_updates = set()
+    trim = lambda v: v.strip(JS_WHITESPACE) if isinstance(v, str) else v
+    for r in sorted(log, key=lambda r: r["seq"]):
+        m, p, seq, ts, actor = r["method"], r["path"], r["seq"], r["ts"], r["actor_id"]
+        body = parse_body(r["body"])
+        bad_body = body is None and r["body"] is not None
+        b = body or {}
+
+        def active(uid):
+            return uid in state and state[uid]["is_active"]
+
+        if m == "POST" and p == "/api/auth/register":
+            login, email, pw = trim(b.get("login")), trim(b.get("email")), b.get("password_hash")
+            if bad_body:
+                rejects[seq] = "malformed"
+            elif not login or not email or not pw:
+                rejects[seq] = "missing_fields"
+            elif any(u["login"] == login for u in state.values()) or \
+                    any(u["email"] == email for u in state.values()):
+                rejects[seq] = "taken"
+            else:
+                text = lambda k: "" if b.get(k) is None else b.get(k)
+                state[b.get("user_id")] = dict(
+                    id=b.get("user_id"), login=login, email=email, password_hash=pw,
+                    first_name=text("first_name"), last_name=text("last_name"), phone=text("phone"),
+                    telegram_chat_id=None, telegram_link_token=None, telegram_link_expires_at=None,
+                    role="user", is_active=True, created_at=ts, updated_at=ts)
+        elif m == "PUT" and p == "/api/profile":
+            email = _trim(b.get("email")).lower()
+            if actor is None:
+                rejects[seq] = "unauthenticated"
+            elif bad_body:
+                rejects[seq] = "malformed"
+            elif not active(actor):
+                rejects[seq] = "not_found"
+            elif email == "":
+                rejects[seq] = "missing_email"
+            elif any(u["email"] == email and u["id"] != actor for u in state.values()):
+                rejects[seq] = "taken"
+            else:
+                state[actor].update(first_name=_trim(b.get("first_name")),
+                                    last_name=_trim(b.get("last_name")), email=email,
+                                    phone=_trim(b.get("phone")), updated_at=ts)
+        elif m == "PUT" and _path_id(p, "/api/users/", numeric=False) is not None:
+            target = _path_id(p, "/api/users/", numeric=False)
+            fields = [f for f in ("first_name", "last_name", "email", "role", "is_active") if f in b]
+            pw = b.get("password_hash")
+            if actor is None:
+                rejects[seq] = "unauthenticated"
+            elif r["actor_role"] != "admin":
+                rejects[seq] = "forbidden"
+            elif bad_body:
+                rejects[seq] = "malformed"
+            elif not fields and not (isinstance(pw, str) and pw):
+                rejects[seq] = "empty_patch"
+            elif ("role" in b and b["role"] not in ("user", "admin")) or \
+                    ("is_active" in b and b["is_active"] is None):
+                rejects[seq] = "bad_value"
+            elif target not in state:
+                rejects[seq] = "not_found"
+            else:
+                for f in fields:
+                    state[target][f] = b[f]
+                if isinstance(pw, str) and pw:
+                    state[target]["password_hash"] = pw
+                state[target]["updated_at"] = ts
+        elif m == "DELETE" and _path_id(p, "/api/users/", numeric=False) is not None:
+            target = _path_id(p, "/api/users/", numeric=False)
+            if actor is None:
+                rejects[seq] = "unauthenticated"
+            elif r["actor_role"] != "admin":
+                rejects[seq] = "forbidden"
+            elif target in state:
+                state[target].update(is_active=False, updated_at=ts)
+        elif m == "POST" and p == "/api/profile/telegram-token":
+            tok = b.get("token")
+            if actor is None:
+                rejects[seq] = "unauthenticated"
+            elif body is None or not isinstance(tok, str) or len(tok) != 48 or \
+                    any(c not in _HEX for c in tok):
+                rejects[seq] = "malformed"
+            elif not active(actor):
+                rejects[seq] = "not_found"
+            else:
+                state[actor].update(telegram_link_token=tok, updated_at=ts,
+                                    telegram_link_expires_at=ts + dt.timedelta(minutes=30))
+        elif m == "DELETE" and p == "/api/profile/telegram":
+            if actor is None:
+                rejects[seq] = "unauthenticated"
+            elif actor in state:
+                state[actor].update(telegram_chat_id=None, telegram_link_token=None,
+                                    telegram_link_expires_at=None, updated_at=ts)
+        elif m == "POST" and p == "/api/telegram/webhook":
+            if not body or not _is_int(body.get("update_id")) or body["update_id"] in seen_updates:
+                continue
+            seen_updates.add(body["update_id"])
+            msg = body.get("message") if isinstance(body.get("message"), dict) else {}
+            chat = msg.get("chat") if isinstance(msg.get("chat"), dict) else {}
+            chat_id = chat.get("id") if _is_int(chat.get("id")) else None
+            text = msg.get("text") if isinstance(msg.get("text"), str) else None
+            token = _link_token(text) if text is not None else None
+            if chat_id is None or token is None:
+                continue
+            for u in state.values():
+                if u["telegram_chat_id"] == chat_id:
+                    u["telegram_chat_id"] = None
+            holders = [u for u in state.values() if u["is_active"]
+                       and u["telegram_link_token"] == token
+                       and u["telegram_link_expires_at"] is not None
+                       and u["telegram_link_expires_at"] > ts]
+            if len(holders) == 1:
+                holders[0].update(telegram_chat_id=chat_id, telegram_link_token=None,
+                                  telegram_link_expires_at=None, updated_at=ts)
+    return rejects, state
