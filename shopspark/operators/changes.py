@@ -131,9 +131,11 @@ def admit_serially(spark: SparkSession, claims: DataFrame, capacity: DataFrame,
     against earlier accepted-or-pending demand. The earliest pending command
     is always settled, so the loop ends with the serial result; in practice a
     few rounds settle everything. Items whose total demand fits their capacity
-    are never contested and skip the running sums. Each round is checkpointed
-    to the shared checkpoint folder, so lineage stays short and a lost
-    executor recomputes at most one round.
+    are never contested and skip the running sums, and each round only
+    recomputes items that still have a pending line. Each round's state is
+    written to the shared checkpoint folder and read back, so lineage stays
+    short, size estimates stay real, and a lost executor recomputes at most
+    one round.
     """
     checkpoint_dir(spark)
     lines = (claims.join(capacity, "item", "left")
