@@ -40,12 +40,12 @@ def union_snapshots(frames: list[DataFrame], table: str) -> DataFrame:
 
 # Column defaults applied when appended rows lack a column or hold NULL there.
 DEFAULTS = {
-    "users": {"role": F.lit("user"), "is_active": F.lit(True)},
-    "books": {"stock": F.lit(0), "is_active": F.lit(True)},
-    "book_orders": {"status": F.lit("processing"), "discount_amount": F.lit(0)},
-    "cart": {"quantity": F.lit(1)},
-    "reviews": {"status": F.lit("pending")},
-    "promo_codes": {"used_count": F.lit(0), "is_active": F.lit(True)},
+    "users": {"role": "user", "is_active": True},
+    "books": {"stock": 0, "is_active": True},
+    "book_orders": {"status": "processing", "discount_amount": 0},
+    "cart": {"quantity": 1},
+    "reviews": {"status": "pending"},
+    "promo_codes": {"used_count": 0, "is_active": True},
 }
 # Timestamp columns that default to the load time.
 TIMESTAMP_DEFAULTS = ("created_at", "updated_at", "added_at", "viewed_at")
@@ -63,7 +63,9 @@ def bulk_load(table: str, current: DataFrame, rows: DataFrame, as_of) -> DataFra
     filled = rows
     for f in schema.fields:
         default = DEFAULTS.get(table, {}).get(f.name)
-        if default is None and f.name in TIMESTAMP_DEFAULTS:
+        if default is not None:
+            default = F.lit(default)
+        elif f.name in TIMESTAMP_DEFAULTS:
             default = F.lit(as_of).cast("timestamp")
         if default is None:
             continue
