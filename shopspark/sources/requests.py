@@ -197,22 +197,36 @@ def typed_commands(parsed: DataFrame, route: str) -> DataFrame:
 
 
 def write_command_tables(t: ShopTables, folder: str) -> DataFrame:
-    """Write one typed command table per route and a quarantine of malformed rows.
+    """Write one typed command table per route, and the malformed rows apart.
 
-    The log is parsed once and persisted; each route's table is a filtered
-    projection of it. Returns the quarantine (``seq, route, reason, body``).
+    One scan and one write: every row carries the typed fields of its own
+    route (other routes' fields are NULL) and lands in the partition
+    ``command=<route name>``; malformed bodies land in ``command=quarantine``
+    with their reason and raw body, requests of unknown routes in
+    ``command=unrouted``. Returns the quarantined rows.
     """
-    import os
-    parsed = parse_requests(t.api_requests).persist()
-    for route in ROUTE_FIELDS:
-        typed_commands(parsed, route).write.parquet(os.path.join(folder, route_table_name(route)))
-    quarantine = (parsed.filter(F.col("reason").isNotNull())
-                  .select("seq", "route", "reason", "body"))
-    quarantine.write.parquet(os.path.join(folder, "quarantine"))
-    unrouted = parsed.filter(~F.col("route").isin(*ROUTE_FIELDS)).select("seq", "route", "body")
-    unrouted.write.parquet(os.path.join(folder, "unrouted"))
-    parsed.unpersist()
-    return t.spark.read.parquet(os.path.join(folder, "quarantine"))
+    names = {route: route_table_name(route) for route in ROUTE_FIELDS}
+    types: dict[str, str] = {}
+    for route_fields in ROUTE_FIELDS.values():
+        for name, dtype in route_fields:
+            types.setdefault(name, dtype)
+    parsed = parse_requests(t.api_requests)
+    command = F.when(F.col("reason").isNotNull(), F.lit("quarantine"))
+    for route, name in names.items():
+        command = command.when(F.col("route") == route, F.lit(name))
+    command = command.otherwise(F.lit("unrouted"))
+    cols = []
+    for name, dtype in types.items():
+        routes = [r for r, fs in ROUTE_FIELDS.items() if any(n == name for n, _ in fs)]
+        cols.append(F.when(F.col("route").isin(*routes) & F.col("reason").isNull(),
+                           F.try_variant_get(F.col(PAYLOAD), f"$.{name}", dtype))
+                    .alias(name.replace(".", "_")))
+    out = parsed.select("seq", "ts", "actor_id", "actor_role", "route", "target", "set_fields",
+                        "reason", F.when(F.col("reason").isNotNull(), F.col("body")).alias("body"),
+                        *cols, command.alias("command"))
+    out.write.partitionBy("command").parquet(folder)
+    return (t.spark.read.parquet(folder).filter(F.col("command") == "quarantine")
+            .select("seq", "route", "reason", "body"))
 
 
 def run_read_request_log(spark, location, output=None):
