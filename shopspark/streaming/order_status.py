@@ -21,7 +21,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shopspark.functions.labels import order_status_label
 from shopspark.operators.orders import PATCH_FIELDS, order_patch_commands, patch_orders
-from shopspark.session import scratch_path
+from shopspark.session import path_exists, scratch_path
 from shopspark.sources.tables import ShopTables
 from shopspark.streaming.common import job_folders, request_stream, run_to_end
 
@@ -115,7 +115,7 @@ def order_status_changes(t: ShopTables, log_folder: str, base: str,
                                               max_files_per_trigger=max_files_per_trigger))
     run_to_end(changes.writeStream.format("parquet").option("path", out), ckpt)
     next_orders = os.path.join(base, "book_orders")
-    if not os.path.exists(next_orders):
+    if not path_exists(spark, next_orders):
         patch_orders(t).table.write.parquet(next_orders)
     return spark.read.schema(CHANGE_SCHEMA).parquet(out)
 

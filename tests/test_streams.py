@@ -7,7 +7,6 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from shopspark.sources.tables import ShopTables
 from shopspark.streaming import carts, chat, order_status, views
