@@ -1,0 +1,61 @@
+"""Chat linking as a stream: the batch plan applied to each micro-batch.
+
+State is keyed by both user and chat (an attempt unbinds a chat from any
+user and binds it to the token's holder), so instead of per-key state the
+stream carries the whole users table: each micro-batch runs the batch link
+job against the users left by the previous batch (tokens and chats stored
+there are live state) and writes the next users table and the batch's
+outcomes into folders named by the batch id, so a retried batch overwrites
+itself. Within a batch events are ordered by (ts, seq); a batch never goes
+back before an earlier one.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shopspark.operators.chat_links import link_chats
+from shopspark.session import list_names, scratch_path
+from shopspark.sources.tables import ShopTables
+from shopspark.streaming.common import job_folders, request_stream, run_to_end
+
+
+def _batches(spark, folder: str, before: int | None = None) -> list[int]:
+    ids = [int(n.split("=", 1)[1]) for n in list_names(spark, folder) if n.startswith("batch=")]
+    return sorted(i for i in ids if before is None or i < before)
+
+
+def stream_link_chats(t: ShopTables, log_folder: str, base: str,
+                      max_files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Run linking over the log stream; return ``(outcomes, final users)``."""
+    spark = t.spark
+    out, ckpt = job_folders(base)
+    users_dir, outcomes_dir = os.path.join(out, "users"), os.path.join(out, "outcomes")
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        earlier = _batches(spark, users_dir, before=batch_id)
+        users = (spark.read.parquet(os.path.join(users_dir, f"batch={earlier[-1]}"))
+                 if earlier else t.users)
+        outcomes, nxt = link_chats(t.with_tables(users=users, api_requests=batch))
+        nxt.write.mode("overwrite").parquet(os.path.join(users_dir, f"batch={batch_id}"))
+        outcomes.write.mode("overwrite").parquet(os.path.join(outcomes_dir, f"batch={batch_id}"))
+
+    stream = request_stream(spark, log_folder, max_files_per_trigger=max_files_per_trigger)
+    run_to_end(stream.writeStream.foreachBatch(apply_batch), ckpt)
+    done = _batches(spark, users_dir)
+    users = (spark.read.parquet(os.path.join(users_dir, f"batch={done[-1]}")) if done else t.users)
+    outcomes = (spark.read.option("basePath", outcomes_dir).parquet(
+        *[os.path.join(outcomes_dir, f"batch={i}") for i in _batches(spark, outcomes_dir)])
+        .drop("batch") if _batches(spark, outcomes_dir) else
+        spark.createDataFrame([], "update_id long, chat_id long, user_id string, linked boolean"))
+    return outcomes.select("update_id", "chat_id", "user_id", "linked"), users
+
+
+def run_stream_link_chats(spark, location, base=None):
+    t = ShopTables.open(spark, location)
+    outcomes, _ = stream_link_chats(t, location, base or scratch_path(spark, "link_stream"))
+    return outcomes.select("update_id", "chat_id", "user_id",
+                           F.col("linked").cast("boolean").alias("linked"))
