@@ -230,8 +230,12 @@ def write_command_tables(t: ShopTables, folder: str) -> DataFrame:
 
 
 def run_read_request_log(spark, location, output=None):
-    """The typed command table; the per-route tables are written to ``output``."""
+    """The typed command table, read back from the per-route tables written
+    to ``output`` (one parse of the log)."""
     from shopspark.session import scratch_path
     t = ShopTables.open(spark, location)
-    write_command_tables(t, output or scratch_path(spark, "commands"))
-    return read_request_log(t)
+    folder = output or scratch_path(spark, "commands")
+    write_command_tables(t, folder)
+    return (spark.read.parquet(folder)
+            .select("seq", "ts", "actor_id", "actor_role", "route", "target", "set_fields",
+                    "reason"))
