@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,29 +46,26 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder for checkpoints and intermediate tables.
 
-    On a cluster ``spark.checkpoint.dir`` must point at shared storage and is
-    read from the session. Only when it is unset (a local run) a fresh folder
-    is made under the system temporary directory.
+    A cluster names it in ``spark.checkpoint.dir``; without that setting a
+    cluster job stops here, because executors could not see each other's
+    files. Only a local session gets a fresh folder of its own.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    folder = tempfile.mkdtemp(prefix="shopspark-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="shopspark-ckpt-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
     return folder
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new folder path beside the checkpoints for a job's written tables."""
-    base = checkpoint_dir(spark)
-    base = base[len("file:"):] if base.startswith("file:") else base
+    base = re.sub("^file:/+", "/", checkpoint_dir(spark))
     return os.path.join(base, f"{name}-{os.urandom(6).hex()}")
 
 
