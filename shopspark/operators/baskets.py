@@ -8,6 +8,8 @@ New rows get ids above the current maximum, offset by their first command's
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +18,13 @@ from shopspark.functions.ranking import position_within
 from shopspark.operators.changes import (
     Applied, accepted, first_reason, malformed, rejects_of, unauthenticated,
 )
+from shopspark.session import scratch_path
 from shopspark.sources import requests as R
 from shopspark.sources.sinks import write_applied
 from shopspark.sources.tables import ShopTables
 
 CART_COLUMNS = [f.name for f in schemas.CART.fields]
+MAX_QUANTITY = 2**31 - 1  # what the quantity column can hold
 
 
 def _book_cols(t: ShopTables, *cols: str) -> DataFrame:
@@ -61,7 +65,7 @@ def fresh_ids(base: DataFrame, new_rows: DataFrame, order: str, name: str = "id"
 def cart_add(t: ShopTables) -> Applied:
     """Additive upsert of logged add-to-cart requests per (user, book)."""
     reqs = R.route_requests(t, "POST /api/cart")
-    qty_ok = ~R.has("quantity") | (R.is_integer("quantity") & (R.as_long("quantity") >= 1))
+    qty_ok = ~R.has("quantity") | (R.is_integer("quantity") & R.as_long("quantity").between(1, MAX_QUANTITY))
     users = t.users.select(F.col("id").alias("_uid")).distinct()
     books = t.books.select(F.col("id").alias("_bid")).distinct()
     cmds = (reqs.withColumn("book_id", R.as_long("book_id"))
@@ -84,12 +88,13 @@ def cart_add(t: ShopTables) -> Applied:
     grown = cart.select(
         "id", "user_id", "book_id",
         F.when((F.col("id") == F.col("_keep")) & F.col("_add").isNotNull(),
-               F.col("quantity") + F.col("_add")).otherwise(F.col("quantity"))
+               F.least(F.col("quantity") + F.col("_add"), F.lit(MAX_QUANTITY)))
+        .otherwise(F.col("quantity"))
         .cast("int").alias("quantity"),
         "added_at")
     new_pairs = adds.join(keep_row, ["user_id", "book_id"], "left_anti")
     new_rows = fresh_ids(t.cart, new_pairs, "_first_seq").select(
-        "id", "user_id", "book_id", F.col("_add").cast("int").alias("quantity"),
+        "id", "user_id", "book_id", F.least("_add", F.lit(MAX_QUANTITY)).cast("int").alias("quantity"),
         F.col("_first_ts").alias("added_at"))
     return Applied(grown.unionByName(new_rows), rejects_of(cmds))
 
@@ -100,7 +105,8 @@ def cart_set(t: ShopTables) -> Applied:
     cmds = (reqs.withColumn("book_id", R.path_id())
             .withColumn("quantity", F.try_variant_get(F.col(R.PAYLOAD), "$.quantity", "bigint")))
     cmds = cmds.withColumn("reason", first_reason(
-        unauthenticated(), malformed(), (~R.has("quantity"), "missing_quantity")))
+        unauthenticated(), malformed(), (~R.has("quantity"), "missing_quantity"),
+        (F.coalesce(F.col("quantity") > MAX_QUANTITY, F.lit(False)), "bad_quantity")))
     sets = (accepted(cmds).groupBy(F.col("actor_id").alias("user_id"), "book_id")
             .agg(F.bool_or(F.coalesce(F.col("quantity") < 1, F.lit(True))).alias("_drop"),
                  F.max_by("quantity", "seq").alias("_qty")))
@@ -113,17 +119,13 @@ def cart_set(t: ShopTables) -> Applied:
 
 
 def cart_remove(t: ShopTables) -> Applied:
-    """Remove logged cart lines (or whole carts); a pair without rows is a no-op."""
+    """Remove logged cart lines; a pair without rows is a no-op."""
     reqs = R.route_requests(t, "DELETE /api/cart/:id")
     cmds = (reqs.withColumn("book_id", R.path_id())
             .withColumn("reason", first_reason(unauthenticated())))
     gone = accepted(cmds).select(F.col("actor_id").alias("user_id"), "book_id").distinct()
-    clears = (R.route_requests(t, "DELETE /api/cart")
-              .withColumn("reason", first_reason(unauthenticated())))
-    emptied = accepted(clears).select(F.col("actor_id").alias("user_id")).distinct()
-    kept = (t.cart.join(gone, ["user_id", "book_id"], "left_anti")
-            .join(emptied, "user_id", "left_anti").select(*CART_COLUMNS))
-    return Applied(kept, rejects_of(cmds).unionByName(rejects_of(clears)))
+    kept = t.cart.join(gone, ["user_id", "book_id"], "left_anti").select(*CART_COLUMNS)
+    return Applied(kept, rejects_of(cmds))
 
 
 # ---------------------------------------------------------------- favorites
@@ -235,8 +237,11 @@ def run_cart_remove(spark, location, output=None):
                          cart_remove(ShopTables.open(spark, location)), output)
 
 
-def run_favorites_apply(spark, location):
-    return favorites_apply(ShopTables.open(spark, location))
+def run_favorites_apply(spark, location, output=None):
+    """Write the favorites table and return it."""
+    path = os.path.join(output or scratch_path(spark, "favorites_apply"), "favorites")
+    favorites_apply(ShopTables.open(spark, location)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def run_favorites_add(spark, location):

@@ -200,10 +200,12 @@ def delete_cascade(t: ShopTables, genre_ids: list[int] | tuple[int, ...] = (3,))
     add("books", t.books.join(books_gone.withColumnRenamed("book_id", "id"), "id", "left_semi"),
         "deleted")
     add("books", t.books.join(refused, "id", "left_semi"), "refused")
-    add("books", t.books.filter(F.col("genre_id").isin(*genre_ids)), "nulled")
+    lost = genres_gone.select(F.col("id").alias("genre_id"), F.lit(True).alias("_lost"))
+    add("books", t.books.join(lost, "genre_id", "left_semi"), "nulled")
     nxt["books"] = (t.books.join(books_gone.withColumnRenamed("book_id", "id"), "id", "left_anti")
-                    .withColumn("genre_id", F.when(~F.col("genre_id").isin(*genre_ids),
-                                                   F.col("genre_id"))))
+                    .join(F.broadcast(lost), "genre_id", "left")
+                    .withColumn("genre_id", F.when(F.col("_lost").isNull(), F.col("genre_id")))
+                    .select(*t.books.columns))
     add("genres", t.genres.join(genres_gone, "id", "left_semi"), "deleted")
     nxt["genres"] = t.genres.join(genres_gone, "id", "left_anti")
     add("book_orders", t.book_orders.join(orders_gone.withColumnRenamed("order_id", "id"), "id",

@@ -9,7 +9,7 @@ from shopspark.functions.ranking import position_within
 from shopspark.sources.tables import ShopTables
 
 # Relative error of the distinct-viewer sketch (HyperLogLog++).
-VIEWERS_RSD = 0.01
+SKETCH_BITS = 14  # about 0.7 % standard error
 
 
 def latest_views(t: ShopTables, limit: int = 20, order: str = "book_id") -> DataFrame:
@@ -30,9 +30,10 @@ def latest_views(t: ShopTables, limit: int = 20, order: str = "book_id") -> Data
                                                 "author", "price", "cover_url", "position")
 
 
-def book_viewers_approx(t: ShopTables, rsd: float = VIEWERS_RSD) -> DataFrame:
+def book_viewers_approx(t: ShopTables, bits: int = SKETCH_BITS) -> DataFrame:
     """Approximate distinct viewers per existing book (mergeable sketches).
 
+    A sketch of few viewers is small, so books with few views cost little.
     Each task builds partial sketches, so the best-seller's many views never
     meet in one place as rows; repeated and late rows count once per user.
     The sketches are reduced per book before the join to books, so the join
@@ -40,7 +41,7 @@ def book_viewers_approx(t: ShopTables, rsd: float = VIEWERS_RSD) -> DataFrame:
     """
     ids = t.books.select(F.col("id").alias("book_id"))
     return (t.view_history.groupBy("book_id")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("viewers"))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", bits)).cast("double").alias("viewers"))
             .join(ids, "book_id", "left_semi"))
 
 

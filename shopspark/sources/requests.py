@@ -149,7 +149,6 @@ ROUTE_FIELDS: dict[str, list[tuple[str, str]]] = {
     "POST /api/cart": [("book_id", "bigint"), ("quantity", "bigint")],
     "PATCH /api/cart/:id": [("quantity", "bigint")],
     "DELETE /api/cart/:id": [],
-    "DELETE /api/cart": [],
     "POST /api/favorites": [("book_id", "bigint")],
     "DELETE /api/favorites/:id": [],
     "POST /api/reviews": [("book_id", "bigint"), ("rating", "double"), ("text", "string")],

@@ -21,9 +21,11 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shopspark.functions.labels import order_status_label
 from shopspark.operators.orders import PATCH_FIELDS, order_patch_commands, patch_orders
-from shopspark.session import path_exists, scratch_path
+from shopspark.session import scratch_path
 from shopspark.sources.tables import ShopTables
-from shopspark.streaming.common import job_folders, request_stream, run_to_end
+from shopspark.streaming.common import (
+    job_folders, request_log, request_stream, run_to_end, write_version,
+)
 
 CHANGE_COLUMNS = ("seq", "order_id", "old_status", "new_status", "tracking_number",
                   "delivery_note", "ts")
@@ -71,24 +73,25 @@ def _apply_patches(key, batches, state):
         status = tracking = note = None
         last_seq = None
     out = []
-    for pdf in batches:
-        for row in pdf.sort_values("seq").itertuples(index=False):
-            if last_seq is None:
-                status, tracking, note = (_value(row.seed_status), _value(row.seed_tracking),
-                                          _value(row.seed_note))
-                last_seq = -1
-            if row.seq <= last_seq:
-                continue
-            if _value(row.tracking_number) is not None:
-                tracking = row.tracking_number
-            if _value(row.delivery_note) is not None:
-                note = row.delivery_note
-            new_status = _value(row.status)
-            if new_status is not None and new_status != status:
-                out.append((row.seq, row.order_id, status, new_status, tracking, note, row.ts))
-            if new_status is not None:
-                status = new_status
-            last_seq = row.seq
+    # An order's patches arrive in several chunks that are not in seq order.
+    chunks = [pdf for pdf in batches if len(pdf)]
+    for row in pd.concat(chunks).sort_values("seq").itertuples(index=False) if chunks else ():
+        if last_seq is None:
+            status, tracking, note = (_value(row.seed_status), _value(row.seed_tracking),
+                                      _value(row.seed_note))
+            last_seq = -1
+        if row.seq <= last_seq:
+            continue
+        if _value(row.tracking_number) is not None:
+            tracking = row.tracking_number
+        if _value(row.delivery_note) is not None:
+            note = row.delivery_note
+        new_status = _value(row.status)
+        if new_status is not None and new_status != status:
+            out.append((row.seq, row.order_id, status, new_status, tracking, note, row.ts))
+        if new_status is not None:
+            status = new_status
+        last_seq = row.seq
     if last_seq is not None:
         state.update((status, tracking, note, last_seq))
     yield pd.DataFrame(out, columns=list(CHANGE_COLUMNS))
@@ -107,16 +110,19 @@ def change_stream(t: ShopTables, requests: DataFrame) -> DataFrame:
 
 
 def order_status_changes(t: ShopTables, log_folder: str, base: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the change stream to the end of the log; write changes and next orders."""
+                         max_files_per_trigger: int | None = None,
+                         pattern: str = "api_requests*.parquet") -> DataFrame:
+    """Run the change stream to the end of the log; write changes and next orders.
+
+    Each run adds a version of the orders table below ``book_orders``, with all
+    patches that the log folder holds by then.
+    """
     spark = t.spark
     out, ckpt = job_folders(base)
-    changes = change_stream(t, request_stream(spark, log_folder,
-                                              max_files_per_trigger=max_files_per_trigger))
+    changes = change_stream(t, request_stream(spark, log_folder, pattern, max_files_per_trigger))
     run_to_end(changes.writeStream.format("parquet").option("path", out), ckpt)
-    next_orders = os.path.join(base, "book_orders")
-    if not path_exists(spark, next_orders):
-        patch_orders(t).table.write.parquet(next_orders)
+    logged = t.with_tables(api_requests=request_log(spark, log_folder, pattern))
+    write_version(patch_orders(logged).table, os.path.join(base, "book_orders"))
     return spark.read.schema(CHANGE_SCHEMA).parquet(out)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 
 from shopspark.functions.text import JS_WHITESPACE
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_FLOOR, Decimal
 
 
 def parse_body(body):
@@ -74,7 +74,7 @@ def serial_checkout(requests, books, users, promos):
             pct, until, max_uses, used, active = promos[code]
             if active and (until is None or until >= r["ts"].date()) and \
                     (max_uses is None or used < max_uses):
-                discount = (subtotal * pct / 100).quantize(Decimal(1), rounding=ROUND_HALF_UP)
+                discount = (subtotal * pct / 100 + Decimal("0.5")).to_integral_value(ROUND_FLOOR)
         out[r["seq"]] = ("accepted", None, subtotal - discount)
     return out, stock
 
