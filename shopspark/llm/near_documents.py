@@ -140,7 +140,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80, budget: int = 200_0
 
     Equal sets are joined before any comparison, so copies cost one row each.
     Two sets at similarity 0.85 share no band with probability 4e-6, at 0.8
-    with 2e-4. ``budget`` is the number of shingles in one block.
+    with 5e-4. ``budget`` is the number of shingles in one block.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = settle(texts.mapInArrow(sign, "doc_id long, n_shingles long, set_id long, bands array<long>"), "sketches")
