@@ -169,30 +169,49 @@ ADMIN_ROUTES = ("POST /api/books", "PUT /api/books/:id", "DELETE /api/books/:id"
 ORDER_ITEMS_ROUTE = "GET /api/orders/:id/items"
 
 
-def authorize_requests(t: ShopTables) -> DataFrame:
-    """Label every logged request ok, unauthenticated, forbidden or not_found."""
-    reqs = R.parse_requests(t.api_requests)
+def item_request_verdicts(t: ShopTables, reqs: DataFrame) -> DataFrame:
+    """``reqs`` for the items of one order, with ``order_id`` and ``verdict``: its buyer and admins may see them."""
     owners = t.book_orders.groupBy(F.col("id").alias("_order")).agg(
         F.collect_set("user_id").alias("_owners"))
-    items_route = F.col("route") == ORDER_ITEMS_ROUTE
-    joined = reqs.join(owners, items_route & (R.path_id() == F.col("_order")), "left")
+    is_admin = F.coalesce(F.col("actor_role") == "admin", F.lit(False))
+    is_owner = F.coalesce(F.array_contains("_owners", F.col("actor_id")), F.lit(False))
+    verdict = F.coalesce(first_reason(
+        (F.col("actor_id").isNull(), "unauthenticated"),
+        (F.col("_order").isNull(), "not_found"),
+        (~is_admin & ~is_owner, "forbidden"),
+    ), F.lit("ok"))
+    return (reqs.withColumn("order_id", R.path_id())
+            .join(owners, F.col("order_id") == F.col("_order"), "left")
+            .select("seq", "order_id", verdict.alias("verdict")))
+
+
+def authorize_requests(t: ShopTables) -> DataFrame:
+    """Label every logged request ok, unauthenticated, forbidden or not_found.
+
+    Only requests for an order's items need the orders; the rest of the log is
+    judged where it lies.
+    """
+    reqs = R.parse_requests(t.api_requests)
+    wants_items = F.coalesce(F.col("route") == ORDER_ITEMS_ROUTE, F.lit(False))
     is_admin = F.coalesce(F.col("actor_role") == "admin", F.lit(False))
     verdict = F.coalesce(first_reason(
         (F.col("actor_id").isNull() & ~F.col("route").isin(*PUBLIC_ROUTES), "unauthenticated"),
         (~is_admin & F.col("route").isin(*ADMIN_ROUTES), "forbidden"),
-        (items_route & F.col("_order").isNull(), "not_found"),
-        (items_route & ~is_admin
-         & ~F.coalesce(F.array_contains("_owners", F.col("actor_id")), F.lit(False)), "forbidden"),
     ), F.lit("ok"))
-    return joined.select("seq", verdict.alias("verdict"))
+    items = item_request_verdicts(t, reqs.filter(wants_items))
+    return (reqs.filter(~wants_items).select("seq", verdict.alias("verdict"))
+            .unionByName(items.select("seq", "verdict")))
 
 
 def order_items_responses(t: ShopTables) -> DataFrame:
-    """Answer every allowed order-items request with units and lines."""
-    verdicts = authorize_requests(t).filter(F.col("verdict") == "ok")
-    reqs = (R.route_requests(t, ORDER_ITEMS_ROUTE).join(verdicts, "seq", "left_semi")
-            .select("seq", R.path_id().alias("order_id")))
-    items = line_items(t)
+    """Answer every allowed order-items request with units and lines.
+
+    Lines are gathered only for the orders that were asked for.
+    """
+    reqs = (item_request_verdicts(t, R.route_requests(t, ORDER_ITEMS_ROUTE))
+            .filter(F.col("verdict") == "ok").select("seq", "order_id"))
+    lines = t.order_lines.join(reqs.select("order_id").distinct(), "order_id", "left_semi")
+    items = line_items(t.with_tables(order_lines=lines.select(*t.order_lines.columns)))
     return (reqs.join(items, "order_id", "left")
             .select("seq", "order_id",
                     F.coalesce("item_count", F.lit(0)).cast("long").alias("item_count"),
