@@ -44,6 +44,11 @@ def search_terms(search: str | None, limit: int = MAX_SEARCH_TERMS) -> list[str]
     return [p for p in _SPLIT_RE.split(search) if p][:limit]
 
 
+def search_terms_of(col: Column | str, limit: int = MAX_SEARCH_TERMS) -> Column:
+    """``search_terms`` for a column of search texts; NULL stays NULL."""
+    return F.slice(F.filter(F.split(col, _WS_CLASS + "+"), lambda term: term != ""), 1, limit)
+
+
 def like_to_regex(pattern: str) -> str:
     """Translate a LIKE pattern into an equivalent Java regex.
 

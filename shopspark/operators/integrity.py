@@ -92,7 +92,7 @@ def row_key(table: str) -> Column:
     return F.col(first).cast("string")
 
 
-def _row_rules(table: str) -> list[Column]:
+def row_rules(table: str) -> list[Column]:
     rules = []
     for c in schemas.NOT_NULL.get(table, ()):
         rules.append(F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")))
@@ -112,7 +112,7 @@ def check_rows(t: ShopTables) -> DataFrame:
     """``(table, key, rule)`` for every row rule broken, one scan per table."""
     parts = []
     for table in ROW_RULE_TABLES:
-        broken = F.explode(F.array_compact(F.array(*_row_rules(table))))
+        broken = F.explode(F.array_compact(F.array(*row_rules(table))))
         parts.append(t.table(table).select(F.lit(table).alias("table"),
                                            row_key(table).alias("key"), broken.alias("rule")))
     return reduce(DataFrame.unionByName, parts).distinct()

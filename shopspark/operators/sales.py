@@ -63,21 +63,25 @@ def view_conversion(t: ShopTables, days: int = 30) -> DataFrame:
             .withColumn("conversion", F.col("buyers") / F.col("viewers")))
 
 
-def bought_together(t: ShopTables, k: int = 10) -> DataFrame:
-    """The ``k`` active books most often in one order with each book.
+def pairs_in_one_order(held: DataFrame) -> DataFrame:
+    """``(book_id, other_id, orders)`` for books that share orders, from distinct
+    ``(order_id, book_id)``; each pair is counted once and given both ways.
 
-    Pairs are built within one order, so their number follows the sizes of
-    baskets, and each pair is counted once for both of its books.
+    Pairs are built within one order, so their number follows the sizes of baskets.
     """
+    pairs = (held.join(held.withColumnRenamed("book_id", "other_id"), "order_id")
+             .filter("book_id < other_id").groupBy("book_id", "other_id").agg(F.count(F.lit(1)).alias("orders")))
+    return pairs.unionByName(pairs.select(F.col("other_id").alias("book_id"), F.col("book_id").alias("other_id"), "orders"))
+
+
+def bought_together(t: ShopTables, k: int = 10) -> DataFrame:
+    """The ``k`` active books most often in one order with each book."""
     books = t.books.select(F.col("id").alias("book_id"))
     orders = t.book_orders.filter(F.col("status") != CANCELLED).select(F.col("id").alias("order_id"))
     held = (t.order_lines.select("order_id", "book_id").distinct()
             .join(orders, "order_id", "left_semi").join(books, "book_id", "left_semi"))
-    pairs = (held.join(held.withColumnRenamed("book_id", "other_id"), "order_id")
-             .filter("book_id < other_id").groupBy("book_id", "other_id").agg(F.count(F.lit(1)).alias("orders")))
-    both = pairs.unionByName(pairs.select(F.col("other_id").alias("book_id"), F.col("book_id").alias("other_id"), "orders"))
     shown = t.books.filter("is_active").select(F.col("id").alias("other_id"), "title")
-    ranked = position_within(both.join(shown.select("other_id"), "other_id", "left_semi"), ["book_id"],
+    ranked = position_within(pairs_in_one_order(held).join(shown.select("other_id"), "other_id", "left_semi"), ["book_id"],
                              [F.col("orders").desc(), F.col("other_id").asc()]).filter(F.col("position") <= k)
     return ranked.join(shown, "other_id").select("book_id", "position", "other_id", "title", "orders")
 

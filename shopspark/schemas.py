@@ -128,3 +128,6 @@ NOT_NULL: dict[str, tuple[str, ...]] = {
 ORDER_STATUSES = ("processing", "confirmed", "shipping", "delivered", "cancelled")
 REVIEW_STATUSES = ("pending", "approved", "hidden")
 ROLES = ("user", "admin")
+
+# Searches that visitors saved, as typed; kept beside the shop's own tables.
+SAVED_SEARCHES = _schema(("query_id", LongType()), ("search", StringType()))
