@@ -3,11 +3,13 @@ review write jobs (submissions, moderation, deletion)."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopspark import schemas
-from shopspark.functions.ranking import global_position, position_within
+from shopspark.functions.ranking import global_position, position_in_large_groups
 from shopspark.operators.baskets import fresh_ids
 from shopspark.operators.changes import (
     Applied, accepted, first_reason, malformed, not_admin, rejects_of, unauthenticated,
@@ -29,7 +31,7 @@ def book_reviews(t: ShopTables, status: str = "approved") -> DataFrame:
     rows = (t.reviews.filter(F.col("status") == status).join(writers, "user_id")
             .select("id", "book_id", "user_id", "rating", "text", "created_at", "first_name",
                     "last_name", "login"))
-    return position_within(rows, ["book_id"], [F.col("created_at").desc(), F.col("id").asc()])
+    return position_in_large_groups(rows, ["book_id"], [F.col("created_at").desc(), F.col("id").asc()])
 
 
 def moderation_queue(t: ShopTables, status: str | None = None) -> DataFrame:
@@ -55,8 +57,8 @@ def review_feed(t: ShopTables) -> DataFrame:
                     F.coalesce("text", F.lit("")).alias("text"))
 
 
-def upsert_reviews(t: ShopTables) -> Applied:
-    """One review per (user, book); a rewrite returns the review to moderation."""
+def submissions(t: ShopTables) -> DataFrame:
+    """Logged review submissions with ``reason`` set on those refused."""
     reqs = R.route_requests(t, "POST /api/reviews")
     rating = F.try_variant_get(F.col(R.PAYLOAD), "$.rating", "double")
     users = t.users.select(F.col("id").alias("_uid")).distinct()
@@ -66,17 +68,34 @@ def upsert_reviews(t: ShopTables) -> Applied:
             .withColumn("text", F.nullif(R.as_string("text"), F.lit("")))
             .join(users, F.col("actor_id") == F.col("_uid"), "left")
             .join(books, F.col("book_id") == F.col("_bid"), "left"))
-    cmds = cmds.withColumn("reason", first_reason(
+    return cmds.withColumn("reason", first_reason(
         unauthenticated(), malformed(),
         (~F.coalesce((F.col("rating_value") >= 1) & (F.col("rating_value") <= 5), F.lit(False)),
          "bad_rating"),
         (F.col("_uid").isNull(), "unknown_user"),
         (F.col("_bid").isNull(), "unknown_book"),
-    ))
-    latest = (accepted(cmds).groupBy(F.col("actor_id").alias("user_id"), "book_id")
-              .agg(F.max_by(F.struct(F.round("rating_value").cast("int").alias("rating"), "text"),
-                            "seq").alias("_last"),
-                   F.min("seq").alias("_first_seq"), F.min_by("ts", "seq").alias("_first_ts")))
+    )).withColumnRenamed("actor_id", "user_id")
+
+
+def _latest_submissions(accepted_submissions: DataFrame) -> DataFrame:
+    """Per (user, book) what was submitted last, and when first and last."""
+    review = F.struct(F.round("rating_value").cast("int").alias("rating"), "text")
+    return (accepted_submissions.groupBy("user_id", "book_id")
+            .agg(F.max_by(review, "seq").alias("_last"), F.max("seq").alias("_last_seq"),
+                 F.min("seq").alias("_first_seq"), F.min_by("ts", "seq").alias("_first_ts")))
+
+
+def _new_reviews(t: ShopTables, latest: DataFrame) -> DataFrame:
+    return fresh_ids(t.reviews, latest, "_first_seq").select(
+        "id", "user_id", "book_id", F.col("_last.rating").alias("rating"),
+        F.col("_last.text").alias("text"), F.lit("pending").alias("status"),
+        F.col("_first_ts").alias("created_at"))
+
+
+def upsert_reviews(t: ShopTables) -> Applied:
+    """One review per (user, book); a rewrite returns the review to moderation."""
+    cmds = submissions(t)
+    latest = _latest_submissions(accepted(cmds))
     existing = t.reviews.join(latest, ["user_id", "book_id"], "left")
     updated = existing.select(
         "id", "user_id", "book_id",
@@ -86,27 +105,28 @@ def upsert_reviews(t: ShopTables) -> Applied:
         "created_at")
     new_pairs = latest.join(t.reviews.select("user_id", "book_id"), ["user_id", "book_id"],
                             "left_anti")
-    new_rows = fresh_ids(t.reviews, new_pairs, "_first_seq").select(
-        "id", "user_id", "book_id", F.col("_last.rating").alias("rating"),
-        F.col("_last.text").alias("text"), F.lit("pending").alias("status"),
-        F.col("_first_ts").alias("created_at"))
-    return Applied(updated.unionByName(new_rows), rejects_of(cmds))
+    return Applied(updated.unionByName(_new_reviews(t, new_pairs)), rejects_of(cmds))
 
 
-def moderate_reviews(t: ShopTables) -> Applied:
-    """Set review statuses from logged moderation decisions; last one wins."""
+def decisions(t: ShopTables) -> DataFrame:
+    """Logged moderation decisions with ``reason`` set on those refused."""
     reqs = R.route_requests(t, "PATCH /api/reviews/:id")
     ids = t.reviews.select(F.col("id").alias("_rid")).distinct()
     cmds = (reqs.withColumn("review_id", R.path_id())
             .withColumn("new_status", R.as_string("status"))
             .join(ids, F.col("review_id") == F.col("_rid"), "left"))
-    cmds = cmds.withColumn("reason", first_reason(
+    return cmds.withColumn("reason", first_reason(
         unauthenticated(), not_admin(), malformed(),
         (~F.coalesce((R.json_type("status") == "STRING")
                      & F.col("new_status").isin(*schemas.REVIEW_STATUSES), F.lit(False)),
          "bad_status"),
         (F.col("_rid").isNull(), "not_found"),
     ))
+
+
+def moderate_reviews(t: ShopTables) -> Applied:
+    """Set review statuses from logged moderation decisions; last one wins."""
+    cmds = decisions(t)
     last = (accepted(cmds).groupBy(F.col("review_id").alias("id"))
             .agg(F.max_by("new_status", "seq").alias("_status")))
     out = (t.reviews.join(last, "id", "left")
@@ -114,15 +134,52 @@ def moderate_reviews(t: ShopTables) -> Applied:
     return Applied(out, rejects_of(cmds))
 
 
+def deletions(t: ShopTables) -> DataFrame:
+    """Logged deletions of reviews with ``reason`` set on those refused."""
+    reqs = R.route_requests(t, "DELETE /api/reviews/:id")
+    return reqs.withColumn("reason", first_reason(unauthenticated(), not_admin()))
+
+
 def delete_reviews(t: ShopTables) -> Applied:
     """Hard-delete reviews named by logged admin deletions."""
-    reqs = R.route_requests(t, "DELETE /api/reviews/:id")
-    cmds = reqs.withColumn("reason", first_reason(unauthenticated(), not_admin()))
+    cmds = deletions(t)
     gone = accepted(cmds).select(R.path_id().alias("id")).distinct()
     return Applied(t.reviews.join(gone, "id", "left_anti").select(*REVIEW_COLUMNS),
                    rejects_of(cmds))
 
 
+def replay_reviews(t: ShopTables) -> Applied:
+    """Submissions, moderation and deletions together, in arrival order.
+
+    A stored review that is never deleted ends with its last submission and takes
+    the status of whatever came last. A pair whose reviews are all deleted is free
+    again: later submissions make a new review. Decisions on a review that is
+    already deleted are refused. Requests can't name reviews that this job creates.
+    """
+    submitted, removed = submissions(t), deletions(t)
+    gone = accepted(removed).groupBy(R.path_id().alias("id")).agg(F.min("seq").alias("_gone"))
+    decided = (decisions(t).join(gone.withColumnRenamed("id", "review_id"), "review_id", "left")
+               .withColumn("reason", F.coalesce("reason", F.when(F.col("seq") > F.col("_gone"), "not_found"))))
+    last_decision = (accepted(decided).groupBy(F.col("review_id").alias("id"))
+                     .agg(F.max_by("new_status", "seq").alias("_status"), F.max("seq").alias("_decided")))
+
+    pair = ["user_id", "book_id"]
+    stored = t.reviews.join(gone, "id", "left")
+    rewritten = F.col("_last_seq").isNotNull()
+    kept = (stored.filter("_gone IS NULL").join(_latest_submissions(accepted(submitted)), pair, "left")
+            .join(last_decision, "id", "left")
+            .select("id", *pair, F.when(rewritten, F.col("_last.rating")).otherwise(F.col("rating")).alias("rating"),
+                    F.when(rewritten, F.col("_last.text")).otherwise(F.col("text")).alias("text"),
+                    F.when(F.col("_last_seq") > F.coalesce("_decided", F.lit(-1)), "pending")
+                    .otherwise(F.coalesce("_status", "status")).alias("status"), "created_at"))
+
+    held = stored.groupBy(*pair).agg(F.bool_or(F.col("_gone").isNull()).alias("_held"), F.max("_gone").alias("_free_from"))
+    free = ~F.coalesce("_held", F.lit(False)) & (F.col("seq") > F.coalesce("_free_from", F.lit(-1)))
+    new = _latest_submissions(accepted(submitted).join(held, pair, "left").filter(free))
+    return Applied(kept.unionByName(_new_reviews(t, new)),
+                   reduce(DataFrame.unionByName, [rejects_of(c) for c in (submitted, decided, removed)]))
+
+
 def run_book_reviews(spark, location, status="approved"):
     return book_reviews(ShopTables.open(spark, location), status)
 

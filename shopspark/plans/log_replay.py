@@ -2,12 +2,11 @@
 
 Domains are applied in dependency order, each judged against the snapshots
 the earlier domains produced: accounts (exact serial replay across account
-commands), books (creations, edits, soft deletes), carts (the interleaved
-add/set/remove fold), reviews (submissions, moderation, deletions), wish
-lists, checkout (against the books and carts left by the earlier steps),
-order patches (including the new orders) and product views. Within a domain
-commands follow arrival order; across domains the fixed order stands in for
-interleaving (a checkout sees the stock after every book edit of the log).
+commands), books (creations, edits, soft deletes), reviews (submissions,
+moderation and deletions as they came), wish lists, checkout, carts (adds, sets,
+removals and purchases as they came), order patches (including the new orders)
+and product views. A checkout sees prices and stock after every book edit of the
+log.
 
 Every next table is written to the output folder and read back before the
 next domain uses it, so each step plans against real files.
@@ -42,10 +41,20 @@ def _rejects(job: str, df: DataFrame) -> DataFrame:
                      F.lit(job).alias("job"))
 
 
-def next_cart(t: ShopTables) -> DataFrame:
+def next_cart(t: ShopTables, purchases: DataFrame) -> DataFrame:
     """The live carts as a cart table: stored pairs keep their lowest id and
-    new pairs get fresh ids in order of their first add."""
-    live = carts.cart_state_batch(t)
+    new pairs get fresh ids in order of their first add.
+
+    Each of the ``purchases`` ``(seq, user_id)`` empties its buyer's cart as it
+    was then; what is added later stays.
+    """
+    stored, events = carts.stored_pairs(t), carts.cart_events(t.api_requests)
+    last = purchases.groupBy("user_id").agg(F.max("seq").alias("seq"))
+    held = stored.select("user_id", "book_id").unionByName(events.select("user_id", "book_id")).distinct()
+    emptied = held.join(last, "user_id").select(
+        "seq", F.lit(None).cast("timestamp").alias("ts"), "user_id", "book_id", F.lit("delete").alias("op"),
+        F.lit(None).cast("long").alias("quantity"))
+    live = carts.fold_cart(stored, events.unionByName(emptied)).filter("present")
     keep = t.cart.groupBy("user_id", "book_id").agg(F.min("id").alias("id"))
     first_add = (carts.cart_events(t.api_requests).filter(F.col("op") == "add")
                  .groupBy("user_id", "book_id").agg(F.min("seq").alias("_first")))
@@ -77,26 +86,22 @@ def replay_request_log(t: ShopTables, folder: str) -> DataFrame:
     rejects.append(_rejects("deactivate_books", gone.rejects))
     t = t.with_tables(books=_save(t, folder, "stage_books_3", gone.table))
 
-    t = t.with_tables(cart=_save(t, folder, "stage_cart", next_cart(t)))
-
-    for job, apply in (("upsert_reviews", reviews.upsert_reviews),
-                       ("moderate_reviews", reviews.moderate_reviews),
-                       ("delete_reviews", reviews.delete_reviews)):
-        step = apply(t)
-        rejects.append(_rejects(job, step.rejects))
-        t = t.with_tables(reviews=_save(t, folder, f"stage_{job}", step.table))
+    judged = reviews.replay_reviews(t)
+    rejects.append(_rejects("reviews", judged.rejects))
+    t = t.with_tables(reviews=_save(t, folder, "reviews", judged.table))
     _save(t, folder, "favorites", baskets.favorites_apply(t))
 
     bought = checkout.run(t)
     rejects.append(bought.verdicts.filter(F.col("verdict") != "accepted")
                    .select("seq", F.col("verdict").alias("reason"), F.lit("checkout").alias("job")))
+    purchases = bought.requests.join(bought.priced.select("seq"), "seq", "left_semi").select("seq", "user_id")
     new_orders, new_lines = checkout.new_orders_and_lines(t, bought.orders)
     stock = bought.stock.withColumnRenamed("stock", "_stock")
     books = (t.books.join(stock, "id", "left")
              .withColumn("stock", F.coalesce("_stock", "stock")).select(*BOOK_COLUMNS))
     t = t.with_tables(
         books=_save(t, folder, "books", books),
-        cart=_save(t, folder, "cart", bought.carts),
+        cart=_save(t, folder, "cart", next_cart(t, purchases)),
         book_orders=_save(t, folder, "stage_orders", t.book_orders.unionByName(new_orders)),
         order_lines=_save(t, folder, "order_lines", t.order_lines.unionByName(new_lines)))
 
@@ -107,7 +112,6 @@ def replay_request_log(t: ShopTables, folder: str) -> DataFrame:
     appended = views.view_rows(t.api_requests, t, views.base_view_id(t)).drop("view_date")
     t = t.with_tables(view_history=_save(t, folder, "view_history",
                                          t.view_history.unionByName(appended)))
-    t = t.with_tables(reviews=_save(t, folder, "reviews", t.reviews))
     all_rejects = _save(t, folder, "rejects", reduce(DataFrame.unionByName, rejects))
 
     summary = [t.table(name).agg(F.count(F.lit(1)).alias("row_count"))
