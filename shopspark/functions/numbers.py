@@ -9,11 +9,6 @@ NBSP = "\u00a0"  # no-break space
 RUBLE = "\u20bd"  # ruble sign
 
 
-def floor_div(a: Column, b: Column) -> Column:
-    """Integer division rounding toward negative infinity (``b`` > 0)."""
-    return (a - F.pmod(a, b)).cast("long") / b
-
-
 def mean_tenths_half_up(total: Column, count: Column) -> Column:
     """Exact mean ``total / count`` rounded half up to one decimal.
 

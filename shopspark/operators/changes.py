@@ -54,20 +54,6 @@ def malformed() -> tuple[Column, str]:
     return F.col("reason") == "malformed", "malformed"
 
 
-def last_by_seq(cmds: DataFrame, keys: list[str], values: list[str], prefix: str = "") -> DataFrame:
-    """Per key, the values of the command with the highest ``seq``."""
-    packed = F.max_by(F.struct(*values), F.col("seq")).alias("_last")
-    out = cmds.groupBy(*keys).agg(packed, F.max("ts").alias(f"{prefix}last_ts"),
-                                  F.max("seq").alias(f"{prefix}last_seq"))
-    return out.select(*keys, *[F.col(f"_last.{v}").alias(f"{prefix}{v}") for v in values],
-                      f"{prefix}last_ts", f"{prefix}last_seq")
-
-
-def last_ts_by_seq(cmds: DataFrame, keys: list[str], name: str = "last_ts") -> DataFrame:
-    """Per key, the ``ts`` of the command with the highest ``seq``."""
-    return cmds.groupBy(*keys).agg(F.max_by("ts", "seq").alias(name))
-
-
 def running_totals_before(df: DataFrame, key: str, order: str, values: dict[str, str],
                           bucket_width: int) -> DataFrame:
     """Add, for each ``out: value`` pair, the sum of ``value`` over rows with the

@@ -25,13 +25,18 @@ FULL_STAR = "★"
 EMPTY_STAR = "☆"
 
 
-def book_reviews(t: ShopTables, status: str = "approved") -> DataFrame:
-    """Reviews of one status with the writer's names, newest first per book."""
+def signed_reviews(t: ShopTables, status: str) -> DataFrame:
+    """Reviews of one status with the writer's names."""
     writers = t.users.select(F.col("id").alias("user_id"), "first_name", "last_name", "login")
-    rows = (t.reviews.filter(F.col("status") == status).join(writers, "user_id")
+    return (t.reviews.filter(F.col("status") == status).join(writers, "user_id")
             .select("id", "book_id", "user_id", "rating", "text", "created_at", "first_name",
                     "last_name", "login"))
-    return position_in_large_groups(rows, ["book_id"], [F.col("created_at").desc(), F.col("id").asc()])
+
+
+def book_reviews(t: ShopTables, status: str = "approved") -> DataFrame:
+    """Reviews of one status with the writer's names, newest first per book."""
+    return position_in_large_groups(signed_reviews(t, status), ["book_id"],
+                                    [F.col("created_at").desc(), F.col("id").asc()])
 
 
 def moderation_queue(t: ShopTables, status: str | None = None) -> DataFrame:

@@ -111,15 +111,6 @@ def as_long(name: str) -> Column:
                   F.try_variant_get(F.col(PAYLOAD), f"$.{name}", "bigint"))
 
 
-def as_decimal(name: str, dtype: str = "decimal(10,2)") -> Column:
-    return F.when(is_number(name), F.try_variant_get(F.col(PAYLOAD), f"$.{name}", dtype))
-
-
-def as_bool(name: str) -> Column:
-    return F.when(json_type(name) == "BOOLEAN",
-                  F.try_variant_get(F.col(PAYLOAD), f"$.{name}", "boolean"))
-
-
 def is_truthy(name: str) -> Column:
     """JavaScript truthiness of a field: absent, null, false, 0, '' are falsy."""
     t = json_type(name)
@@ -187,14 +178,6 @@ def route_table_name(route: str) -> str:
     return "_".join([method.lower()] + parts)
 
 
-def typed_commands(parsed: DataFrame, route: str) -> DataFrame:
-    """Well-formed requests of one route with their body fields typed."""
-    fields = [F.try_variant_get(F.col(PAYLOAD), f"$.{name}", dtype)
-              .alias(name.replace(".", "_")) for name, dtype in ROUTE_FIELDS[route]]
-    return (parsed.filter((F.col("route") == route) & F.col("reason").isNull())
-            .select("seq", "ts", "actor_id", "actor_role", "target", "set_fields", *fields))
-
-
 def write_command_tables(t: ShopTables, folder: str) -> DataFrame:
     """Write one typed command table per route, and the malformed rows apart.
 

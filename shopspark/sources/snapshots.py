@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -32,12 +30,6 @@ def read_snapshots(spark: SparkSession, paths: list[str], table: str) -> DataFra
     return evolve_schema(df, schemas.TABLES[table])
 
 
-def union_snapshots(frames: list[DataFrame], table: str) -> DataFrame:
-    """Union snapshots with different column sets, conformed to the schema."""
-    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-    return evolve_schema(merged, schemas.TABLES[table])
-
-
 # Column defaults applied when appended rows lack a column or hold NULL there.
 DEFAULTS = {
     "users": {"role": "user", "is_active": True},
