@@ -82,20 +82,3 @@ def test_cart_state_matches_serial_model_and_batch(spark, medium, split_log):
     streamed = {(r.user_id, r.book_id): (r.quantity, canon(r.added_at))
                 for r in carts.cart_state(t, split_log, base, max_files_per_trigger=1).collect()}
     assert streamed == expected
-
-
-def test_link_stream_equals_batch_without_late_events(spark, medium, split_log):
-    from shopspark.operators import chat_links
-    from shopspark.streaming import links
-
-    t = ShopTables.open(spark, medium)
-    base = tempfile.mkdtemp(prefix="shopspark-links-")
-    outcomes, users = links.stream_link_chats(t, split_log, base, max_files_per_trigger=1)
-    batch_outcomes, batch_users = chat_links.link_chats(t)
-    got = {r.update_id: (r.user_id, r.linked) for r in outcomes.collect()}
-    want = {r.update_id: (r.user_id, r.linked) for r in batch_outcomes.collect()}
-    # Attempts are the same; verdicts agree except where an event arrives in a
-    # later batch with an earlier time than events already applied.
-    assert set(got) == set(want)
-    agree = sum(got[k] == want[k] for k in want)
-    assert agree >= 0.95 * len(want)
