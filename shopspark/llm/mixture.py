@@ -4,9 +4,11 @@ Every source gets a share of all words by its weight, at most ``cap`` times
 what it holds; what a full source leaves is shared among the others. The total
 is cut into equal blocks, and Sainte-Lague apportionment gives each source a
 whole number of them: block k of a source asks with share / (2k + 1), and the
-highest quotients win. A source's blocks are dealt to its shards in proportion
-to their words. In a shard the documents stand in a seeded order; the shard's
-quota takes whole passes over them, then the first words of one more.
+highest quotients win. Blocks are small enough that the smallest source gets
+many. The words of a source's blocks are dealt to its shards in proportion to
+the shards' words, so none is asked for more than it can give. In a shard the
+documents stand in a seeded order; the shard's words are whole passes over them,
+then the first words of one more.
 
 Everything here is built from DataFrame functions.
 """
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from shopspark.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
+BLOCKS_PER_SOURCE = 200  # half a block is then a quarter of a percent of the smallest source
 
 
 def word_count(text: Column) -> Column:
@@ -32,9 +35,13 @@ def rotating_weights(sources: DataFrame) -> DataFrame:
     return sources.select("source", ((place - 1) % 3 + 1).cast("double").alias("weight"))
 
 
-def source_quotas(sizes: DataFrame, weights: DataFrame, cap: int, blocks: int) -> DataFrame:
+def source_quotas(sizes: DataFrame, weights: DataFrame, cap: int, blocks: int,
+                  least: int = 1) -> DataFrame:
     """source, source_size, target, block (words in one) and quota (blocks) per source.
 
+    There are about ``blocks`` blocks, or more where the smallest target would
+    otherwise be worth fewer than ``least``; a block has at least one word.
+
     ``sizes`` has one row per source (source, source_size): a list of feeds,
     not of documents, so whole-table windows over it stay small.
     """
@@ -52,7 +59,9 @@ def source_quotas(sizes: DataFrame, weights: DataFrame, cap: int, blocks: int) -
                     / F.sum("weight").over(rest))
         .withColumn("target", F.least((cap * F.col("source_size")).cast("double"),
                                       F.max("level").over(everything) * F.col("weight")))
-        .withColumn("block", F.greatest(F.lit(1), F.ceil(F.col("total") / blocks)).cast("long"))
+        .withColumn("smallest", F.min(F.when(F.col("target") > 0, F.col("target"))).over(everything))
+        .withColumn("block", F.greatest(F.lit(1), F.least(F.ceil(F.col("total") / blocks),
+                                                          F.floor(F.col("smallest") / least))).cast("long"))
         .withColumn("claim", F.col("target") / F.col("block"))
         # Apportionment differs from a source's exact claim by less than half the number of sources, plus one.
         .withColumn("sure", F.greatest(F.lit(0), F.floor(F.col("claim") - F.col("sources") / 2 - 1)).cast("long"))
@@ -85,18 +94,19 @@ def mix_sources(documents: DataFrame, weights: DataFrame | None = None, cap: int
                        .withColumn("shard", F.pmod(F.xxhash64("draw"), F.lit(shards))), "word_counts")
     parts = rows.groupBy("source", "shard").agg(F.sum("size").alias("shard_size"))
     sources = parts.groupBy("source").agg(F.sum("shard_size").alias("source_size"))
-    quotas = source_quotas(sources, weights or rotating_weights(sources), cap, blocks)
+    quotas = source_quotas(sources, weights or rotating_weights(sources), cap, blocks, BLOCKS_PER_SOURCE)
 
     line = W.partitionBy("source").orderBy("shard")
     parts, quotas = parts.alias("p"), quotas.alias("q")
-    reached = F.floor(F.col("quota") * F.col("line_end") / F.col("source_size") + 0.5)
+    # Decimals, as the product of two word counts can exceed a long.
+    reached = F.expr("CAST(source_words AS decimal(19, 0)) * CAST(line_end AS decimal(19, 0)) DIV greatest(source_size, 1)")
     dealt = (
         parts.join(quotas, F.col("p.source").eqNullSafe(F.col("q.source")))
-        .select("p.source", "shard", "shard_size", "source_size", "target", "block", "quota")
+        .select("p.source", "shard", "shard_size", "source_size", "target",
+                F.least(F.col("quota") * F.col("block"), cap * F.col("source_size")).alias("source_words"))
         .withColumn("line_end", F.sum("shard_size").over(line))
-        .withColumn("reached", F.when(F.col("source_size") > 0, reached).otherwise(0))
-        .withColumn("shard_quota", F.col("reached") - F.lag("reached", 1, 0).over(line))
-        .withColumn("words", F.least(F.col("shard_quota") * F.col("block"), cap * F.col("shard_size")))
+        .withColumn("reached", reached)
+        .withColumn("words", F.col("reached") - F.lag("reached", 1, 0).over(line))
         .withColumn("passes", F.when(F.col("shard_size") > 0, F.floor(F.col("words") / F.col("shard_size"))).otherwise(0))
         .withColumn("rest", F.col("words") - F.col("passes") * F.col("shard_size"))
         .select(F.coalesce("source", F.lit("")).alias("name"), F.col("source").isNull().alias("unnamed"),

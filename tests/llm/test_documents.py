@@ -193,6 +193,15 @@ def test_mixture_meets_targets_and_limits(spark):
         assert abs(sum(r.taken for r in own) - target) <= 0.01 * target + 5
 
 
+def test_small_sources_of_a_large_table_meet_their_targets(spark):
+    sizes = {"large": 2000, "single": 1, "small": 70}
+    rows = [(i, "w " * 300, s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mixture.mix_sources(docs, blocks=125).groupBy("source", "target").agg({"taken": "sum"}).collect()
+    assert {r.source: r.target for r in got if r.source != "large"} == {"single": 900, "small": 63_000}
+    assert len(got) == 3 and all(abs(r["sum(taken)"] - r.target) <= 0.005 * r.target for r in got)
+
+
 def test_quotas_follow_highest_quotients(spark):
     sizes = spark.createDataFrame([("a", 530), ("b", 240), ("c", 230)], "source string, source_size long")
     weights = spark.createDataFrame([("a", 53.0), ("b", 24.0), ("c", 23.0)], "source string, weight double")
