@@ -71,13 +71,14 @@ def parse(html: str) -> Node:
     root = Node("html")
     stack, at = [root], 0
 
-    def end(tags: set[str], limits: set[str]) -> None:
+    def end(tags: set[str], limits: set[str], implied: bool = True) -> None:
+        """End the nearest open element of ``tags``; without an end tag of its own, also those of ``tags`` right around it."""
         for depth in range(len(stack) - 1, 0, -1):
             if stack[depth].tag in limits:
                 break
             if stack[depth].tag in tags:
                 last = depth
-                while last > 1 and stack[last - 1].tag in tags:
+                while implied and last > 1 and stack[last - 1].tag in tags:
                     last -= 1
                 del stack[last:]
                 break
@@ -95,7 +96,7 @@ def parse(html: str) -> Node:
             continue
         tag = match[2].lower()
         if match[1]:
-            end({tag}, {"table"} - {tag} if tag not in ("div", "body", "html") else {"table", "td", "th"})
+            end({tag}, {"table"} - {tag} if tag not in ("div", "body", "html") else {"table", "td", "th"}, implied=False)
             continue
         if stack[-1].tag == "head" and tag not in IN_HEAD:
             stack.pop()
