@@ -22,9 +22,13 @@ from shopspark.llm.packing import pack_documents
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a language: no letters, or no answer that is more likely than all others.
 
-    Learns from the documents that name their language.
+    Learns from the documents that name their language. If none does, no answer
+    can be given, and all texts with a letter stay.
     """
-    found = identify_languages(docs, learn_languages(docs))
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model)
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)).select(*docs.columns)
 
 
