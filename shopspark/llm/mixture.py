@@ -35,6 +35,25 @@ def rotating_weights(sources: DataFrame) -> DataFrame:
     return sources.select("source", ((place - 1) % 3 + 1).cast("double").alias("weight"))
 
 
+def close_seats(table: DataFrame) -> DataFrame:
+    """One row per ``seat`` of a source that may or may not win, at most three a source and two more.
+
+    ``table`` has one row per source, with share (of 1), sources (their number)
+    and all_blocks. Adds sure, the blocks a source wins anyway, and open, those
+    left for the seats. Shares of n blocks, each rounded, make n blocks give or
+    take half the number of sources. So rounding shares of that many fewer
+    blocks gives only winners, and of that many more gives all of them.
+    """
+    def rounded(blocks: Column) -> Column:
+        return F.greatest(F.lit(0), F.ceil(F.col("share") * blocks - 0.5)).cast("long")
+
+    margin = F.col("sources") / 2 + 1
+    return (table.withColumns({"sure": rounded(F.greatest(F.lit(0), F.col("all_blocks") - margin)),
+                               "last": rounded(F.col("all_blocks") + margin)})
+            .withColumn("open", F.col("all_blocks") - F.sum("sure").over(W.partitionBy()))
+            .withColumn("seat", F.explode(F.sequence("sure", "last"))))
+
+
 def source_quotas(sizes: DataFrame, weights: DataFrame, cap: int, blocks: int,
                   least: int = 1) -> DataFrame:
     """source, source_size, target, block (words in one) and quota (blocks) per source.
@@ -62,13 +81,10 @@ def source_quotas(sizes: DataFrame, weights: DataFrame, cap: int, blocks: int,
         .withColumn("smallest", F.min(F.when(F.col("target") > 0, F.col("target"))).over(everything))
         .withColumn("block", F.greatest(F.lit(1), F.least(F.ceil(F.col("total") / blocks),
                                                           F.floor(F.col("smallest") / least))).cast("long"))
-        .withColumn("claim", F.col("target") / F.col("block"))
-        # Apportionment differs from a source's exact claim by less than half the number of sources, plus one.
-        .withColumn("sure", F.greatest(F.lit(0), F.floor(F.col("claim") - F.col("sources") / 2 - 1)).cast("long"))
-        .withColumn("open", F.round(F.col("total") / F.col("block")) - F.sum("sure").over(everything)))
-    seats = (table.withColumn("seat", F.explode(F.expr("sequence(sure, cast(claim + sources / 2 + 2 AS bigint))")))
-             .withColumn("place", F.row_number().over(
-                 W.orderBy((F.col("claim") / (2 * F.col("seat") + 1)).desc(), F.col("source").asc_nulls_last()))))
+        .withColumn("share", F.col("target") / F.greatest("total", F.lit(1)))
+        .withColumn("all_blocks", F.round(F.col("total") / F.col("block"))))
+    seats = close_seats(table).withColumn("place", F.row_number().over(
+        W.orderBy((F.col("share") / (2 * F.col("seat") + 1)).desc(), F.col("source").asc_nulls_last())))
     return (seats.groupBy("source", "source_size", "target", "block", "sure")
             .agg(F.count_if(F.col("place") <= F.col("open")).alias("won"))
             .select("source", "source_size", "target", "block", (F.col("sure") + F.col("won")).alias("quota")))

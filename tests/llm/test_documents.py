@@ -213,6 +213,28 @@ def test_quotas_follow_highest_quotients(spark):
     assert got == seats
 
 
+def test_few_seats_are_ranked_for_many_sources(spark):
+    rng = random.Random(6)
+    shares = [rng.paretovariate(0.7) for _ in range(400)]
+    shares = [s / sum(shares) for s in shares]
+    for blocks in (30, 1000, 1_000_000):
+        rows = [(i, s, len(shares), float(blocks)) for i, s in enumerate(shares)]
+        table = spark.createDataFrame(rows, "source long, share double, sources long, all_blocks double")
+        seats = mixture.close_seats(table).collect()
+        assert len(seats) <= 3 * len(shares) + 2
+        margin = len(shares)
+        quotients = sorted(((s / (2 * k + 1), i) for i, s in enumerate(shares)
+                            for k in range(max(0, int(s * blocks) + margin))), reverse=True)[:blocks]
+        won = [0] * len(shares)
+        for _, i in quotients:
+            won[i] += 1
+        ranked = sorted(seats, key=lambda r: -r.share / (2 * r.seat + 1))[:int(seats[0].open)]
+        got = {r.source: r.sure for r in seats}
+        for r in ranked:
+            got[r.source] += 1
+        assert [got[i] for i in range(len(shares))] == won
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(8)
     salads = {"aa": "the and of ing tion er", "bb": "ñar ción los que ado mente"}  # invented languages
