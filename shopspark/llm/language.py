@@ -54,17 +54,18 @@ def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_languages(labelled: DataFrame, per_language: int = 5000) -> LanguageModel:
-    """Fit on about ``per_language`` rows (text, lang) of each language, picked by a hash of the text.
+    """Fit on about ``per_language`` texts of each language, picked by a hash of the text.
 
-    Rows without text or lang are left out. The counts that reach the driver are
+    A text that many rows (text, lang) repeat counts once. Rows without text or lang are left out. The counts that reach the driver are
     bounded by the number of languages times 65,536 buckets.
     """
-    labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang", F.xxhash64("text").alias("key"))
+    sizes = {r.lang: r["count"] for r in labelled.select("lang", "key").distinct().groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32))
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))])
-    picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    picked = (labelled.where(F.pmod("key", F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+              .groupBy("lang", "key").agg(F.first("text").alias("text")))
     counts = (picked.mapInArrow(count_grams, "lang string, bucket long, grams long")
               .groupBy("lang", "bucket").agg(F.sum("grams").alias("grams")).toArrow())
     languages = sorted(sizes)

@@ -246,6 +246,13 @@ def test_languages_are_told_apart(spark):
     assert all((got[i].lang_pred, got[i].score) == ("und", 0.0) for i in (200, 201, 202))
 
 
+def test_repeated_texts_are_learned_once(spark):
+    rows = [("abc abd", "aa"), ("bcd", "aa"), ("xyz", "bb")]  # invented languages
+    once = language.learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    often = language.learn_languages(spark.createDataFrame(rows + rows[:1] * 50, "text string, lang string"))
+    assert once.languages == often.languages and np.array_equal(once.log_shares, often.log_shares)
+
+
 def test_held_out_accuracy_on_stored_documents(spark, medium):
     found = language.identify_stored_documents(spark, medium).where("held_out AND lang_pred <> 'und'")
     real = spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "lang")
