@@ -90,6 +90,27 @@ def running_total_before(df: DataFrame, key: str, order: str, value: str,
     return running_totals_before(df, key, order, {out: value}, bucket_width)
 
 
+def latest_before(rows: DataFrame, events: DataFrame, key: str, order: str, values: list[str],
+                  bucket_width: int = 1 << 20) -> DataFrame:
+    """``rows`` with the last non-null of each of ``values`` among earlier ``events`` of the same ``key``.
+
+    An as-of join: events count for rows with a strictly greater ``order``. As in
+    ``running_totals_before``, a hot key is cut into buckets of ``order``, and a
+    small aggregate carries the last values from one bucket to the next.
+    """
+    both = (rows.withColumn("_row", F.lit(True)).unionByName(events.select(key, order, *values), allowMissingColumns=True)
+            .withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket_width)).cast("long")))
+    last = both.groupBy(key, "_bucket").agg(
+        *[F.max(F.when(F.col(v).isNotNull(), F.struct(order, F.col(v).alias("v")))).alias(v) for v in values])
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = last.select(key, "_bucket", *[F.last(v, ignorenulls=True).over(earlier)["v"].alias(f"_carried_{v}") for v in values])
+    inside = Window.partitionBy(key, "_bucket").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    return (both.withColumns({v: F.last(v, ignorenulls=True).over(inside) for v in values})
+            .filter("_row").join(carried, [key, "_bucket"], "left")
+            .withColumns({v: F.coalesce(v, f"_carried_{v}") for v in values})
+            .drop("_row", "_bucket", *[f"_carried_{v}" for v in values]))
+
+
 # Rounds the most recent admission needed (for monitoring and tests).
 last_rounds = 0
 

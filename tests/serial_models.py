@@ -26,15 +26,36 @@ def _is_int(v):
     return isinstance(v, int) and not isinstance(v, bool)
 
 
+def edit_book(r, body, books, stock):
+    """Apply one PUT or DELETE of /api/books/<id> to ``books`` and ``stock``, unless it is refused."""
+    book_id = int(r["path"].rsplit("/", 1)[1])
+    if r["actor_role"] != "admin" or r["actor_id"] is None or book_id not in books:
+        return
+    if r["method"] == "DELETE":
+        books[book_id] = (False, *books[book_id][1:])
+        return
+    if body is None or any(k in body and body[k] is None for k in ("title", "author", "price", "stock", "is_active")):
+        return
+    active, first_stock, price = books[book_id]
+    if "price" in body:
+        price = Decimal(str(body["price"])).quantize(Decimal("0.01"))
+    books[book_id] = (body.get("is_active", active), first_stock, price)
+    stock[book_id] = body.get("stock", stock[book_id])
+
+
 def serial_checkout(requests, books, users, promos):
     """requests: dicts seq, ts, actor_id, body (POST /api/orders, any order).
     books: id -> (is_active, stock, price). users: set of ids.
     promos: code -> (discount_pct, valid_until, max_uses, used_count, is_active).
-    Returns seq -> (verdict, book_id, total)."""
+    Edits and removals of books among the requests take effect as they come.
+    Returns seq -> (verdict, book_id, total), and the stock left."""
     stock = {b: s for b, (active, s, price) in books.items()}
-    out = {}
+    books, out = dict(books), {}
     for r in sorted(requests, key=lambda r: r["seq"]):
         body = parse_body(r["body"])
+        if r["method"] != "POST":
+            edit_book(r, body, books, stock)
+            continue
         if r["actor_id"] is None:
             out[r["seq"]] = ("unauthenticated", None, None)
             continue
