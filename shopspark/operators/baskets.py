@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopspark import schemas
 from shopspark.functions.ranking import position_within
 from shopspark.operators.changes import (
-    Applied, accepted, first_reason, malformed, rejects_of, unauthenticated,
+    Applied, accepted, first_reason, malformed, rejects_of, unauthenticated, with_known_user,
 )
 from shopspark.session import scratch_path
 from shopspark.sources import requests as R
@@ -62,23 +62,25 @@ def fresh_ids(base: DataFrame, new_rows: DataFrame, order: str, name: str = "id"
             .drop("_max", "_min"))
 
 
-def cart_add(t: ShopTables) -> Applied:
-    """Additive upsert of logged add-to-cart requests per (user, book)."""
-    reqs = R.route_requests(t, "POST /api/cart")
-    qty_ok = ~R.has("quantity") | (R.is_integer("quantity") & R.as_long("quantity").between(1, MAX_QUANTITY))
-    users = t.users.select(F.col("id").alias("_uid")).distinct()
+def book_requests(t: ShopTables, route: str, *checks: tuple[Column, str]) -> DataFrame:
+    """Requests of ``route`` whose body names a book, with ``reason`` set on those refused.
+
+    ``checks`` come before it is looked up whether user and book exist.
+    """
     books = t.books.select(F.col("id").alias("_bid")).distinct()
-    cmds = (reqs.withColumn("book_id", R.as_long("book_id"))
-            .withColumn("quantity", F.when(R.has("quantity"), R.as_long("quantity"))
-                        .otherwise(F.lit(1)))
-            .join(users, F.col("actor_id") == F.col("_uid"), "left")
+    cmds = (with_known_user(R.route_requests(t, route), t).withColumn("book_id", R.as_long("book_id"))
             .join(books, F.col("book_id") == F.col("_bid"), "left"))
-    cmds = cmds.withColumn("reason", first_reason(
-        unauthenticated(), malformed(),
-        (~F.coalesce(qty_ok, F.lit(False)), "bad_quantity"),
+    return cmds.withColumn("reason", first_reason(
+        unauthenticated(), malformed(), *checks,
         (F.col("_uid").isNull(), "unknown_user"),
-        (F.col("_bid").isNull(), "unknown_book"),
-    ))
+        (F.col("_bid").isNull(), "unknown_book")))
+
+
+def cart_add(t: ShopTables) -> Applied:
+    """Additive upsert of logged add-to-cart requests per (user, book)."""
+    qty_ok = ~R.has("quantity") | (R.is_integer("quantity") & R.as_long("quantity").between(1, MAX_QUANTITY))
+    cmds = (book_requests(t, "POST /api/cart", (~F.coalesce(qty_ok, F.lit(False)), "bad_quantity"))
+            .withColumn("quantity", F.when(R.has("quantity"), R.as_long("quantity")).otherwise(F.lit(1))))
     adds = (accepted(cmds).groupBy(F.col("actor_id").alias("user_id"), "book_id")
             .agg(F.sum("quantity").alias("_add"), F.min("seq").alias("_first_seq"),
                  F.min_by("ts", "seq").alias("_first_ts")))
@@ -118,11 +120,15 @@ def cart_set(t: ShopTables) -> Applied:
     return Applied(out, rejects_of(cmds))
 
 
+def removals(t: ShopTables, route: str = "DELETE /api/cart/:id") -> DataFrame:
+    """Logged removals with ``reason`` set on those refused; ``book_id`` is the path id."""
+    return (R.route_requests(t, route).withColumn("book_id", R.path_id())
+            .withColumn("reason", first_reason(unauthenticated())))
+
+
 def cart_remove(t: ShopTables) -> Applied:
     """Remove logged cart lines; a pair without rows is a no-op."""
-    reqs = R.route_requests(t, "DELETE /api/cart/:id")
-    cmds = (reqs.withColumn("book_id", R.path_id())
-            .withColumn("reason", first_reason(unauthenticated())))
+    cmds = removals(t)
     gone = accepted(cmds).select(F.col("actor_id").alias("user_id"), "book_id").distinct()
     kept = t.cart.join(gone, ["user_id", "book_id"], "left_anti").select(*CART_COLUMNS)
     return Applied(kept, rejects_of(cmds))

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopspark.session import checkpoint_dir, materialize
+from shopspark.sources.requests import PAYLOAD
+from shopspark.sources.tables import ShopTables
 
 
 @dataclass
@@ -51,7 +53,20 @@ def not_admin() -> tuple[Column, str]:
 
 
 def malformed() -> tuple[Column, str]:
-    return F.col("reason") == "malformed", "malformed"
+    """The body is missing or not a JSON object."""
+    return F.col(PAYLOAD).isNull(), "malformed"
+
+
+def with_known_user(cmds: DataFrame, t: ShopTables) -> DataFrame:
+    """``cmds`` with ``_uid``: actor_id where it names a user, else NULL.
+
+    A users table may say in ``known_from`` which request signed a user up;
+    earlier requests don't know that user yet.
+    """
+    since = F.col("known_from") if "known_from" in t.users.columns else F.lit(-1)
+    users = t.users.groupBy(F.col("id").alias("_uid")).agg(F.min(since).alias("_known_from"))
+    return (cmds.join(users, (F.col("actor_id") == F.col("_uid")) & (F.col("seq") > F.col("_known_from")), "left")
+            .drop("_known_from"))
 
 
 def running_totals_before(df: DataFrame, key: str, order: str, values: dict[str, str],

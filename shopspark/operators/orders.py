@@ -231,14 +231,14 @@ def order_patch_commands(t: ShopTables) -> DataFrame:
     nonempty = lambda n: F.nullif(R.as_string(n), F.lit(""))
     cmds = (reqs.withColumn("order_id", R.path_id())
             .join(orders, F.col("order_id") == F.col("_oid"), "left")
-            .select("seq", "ts", "actor_id", "actor_role", "reason", "order_id", "_oid",
+            .select("seq", "ts", "actor_id", "actor_role", "order_id", "_oid", R.PAYLOAD,
                     *[nonempty(f).alias(f) for f in PATCH_FIELDS]))
     return cmds.withColumn("reason", first_reason(
         unauthenticated(), not_admin(), malformed(),
         (F.col("_oid").isNull(), "not_found"),
         (F.col("status").isNotNull() & ~F.col("status").isin(*schemas.ORDER_STATUSES),
          "bad_status"),
-    )).drop("_oid")
+    )).drop("_oid", R.PAYLOAD)
 
 
 def patch_orders(t: ShopTables) -> Applied:

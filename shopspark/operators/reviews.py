@@ -12,7 +12,7 @@ from shopspark import schemas
 from shopspark.functions.ranking import global_position, position_in_large_groups
 from shopspark.operators.baskets import fresh_ids
 from shopspark.operators.changes import (
-    Applied, accepted, first_reason, malformed, not_admin, rejects_of, unauthenticated,
+    Applied, accepted, first_reason, malformed, not_admin, rejects_of, unauthenticated, with_known_user,
 )
 from shopspark.sources import requests as R
 from shopspark.sources.sinks import write_applied
@@ -66,12 +66,10 @@ def submissions(t: ShopTables) -> DataFrame:
     """Logged review submissions with ``reason`` set on those refused."""
     reqs = R.route_requests(t, "POST /api/reviews")
     rating = F.try_variant_get(F.col(R.PAYLOAD), "$.rating", "double")
-    users = t.users.select(F.col("id").alias("_uid")).distinct()
     books = t.books.select(F.col("id").alias("_bid")).distinct()
-    cmds = (reqs.withColumn("book_id", R.as_long("book_id"))
+    cmds = (with_known_user(reqs, t).withColumn("book_id", R.as_long("book_id"))
             .withColumn("rating_value", F.when(R.is_number("rating"), rating))
             .withColumn("text", F.nullif(R.as_string("text"), F.lit("")))
-            .join(users, F.col("actor_id") == F.col("_uid"), "left")
             .join(books, F.col("book_id") == F.col("_bid"), "left"))
     return cmds.withColumn("reason", first_reason(
         unauthenticated(), malformed(),

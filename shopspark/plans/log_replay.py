@@ -1,15 +1,9 @@
 """Apply the whole request log to every table: the next snapshot of each.
 
-Domains are applied in dependency order, each judged against the snapshots
-the earlier domains produced: accounts (exact serial replay across account
-commands), books (creations, edits, soft deletes), reviews (submissions,
-moderation and deletions as they came), wish lists, checkout, carts (adds, sets,
-removals and purchases as they came), order patches (including the new orders)
-and product views. A checkout sees prices and stock after every book edit of the
-log.
-
-Every next table is written to the output folder and read back before the
-next domain uses it, so each step plans against real files.
+First every request is judged by the state of the shop when it arrived
+(``refusals``), which replays accounts and sales on the way. What is left of the
+log then changes the other tables: tag links, carts (adds, sets, removals and
+purchases as they came), reviews, wish lists, order patches and product views.
 """
 
 from __future__ import annotations
@@ -22,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shopspark import schemas
 from shopspark.operators import baskets, books_admin, orders, reviews
-from shopspark.plans import account_replay, checkout
+from shopspark.plans import checkout, refusals
 from shopspark.session import scratch_path
 from shopspark.sources.tables import ShopTables
 from shopspark.streaming import carts, views
@@ -36,11 +30,6 @@ def _save(t: ShopTables, folder: str, name: str, df: DataFrame) -> DataFrame:
     return t.spark.read.parquet(path)
 
 
-def _rejects(job: str, df: DataFrame) -> DataFrame:
-    return df.select("seq", F.col("reason").cast("string").alias("reason"),
-                     F.lit(job).alias("job"))
-
-
 def next_cart(t: ShopTables, purchases: DataFrame) -> DataFrame:
     """The live carts as a cart table: stored pairs keep their lowest id and
     new pairs get fresh ids in order of their first add.
@@ -69,58 +58,33 @@ def next_cart(t: ShopTables, purchases: DataFrame) -> DataFrame:
 def replay_request_log(t: ShopTables, folder: str) -> DataFrame:
     """Write every next table and all rejects into ``folder``; return a summary
     ``(table, row_count)`` with a final ``rejects`` row."""
-    rejects = []
-    users, acc_rejects = account_replay.replay_account_log(t)
-    t = t.with_tables(users=_save(t, folder, "users", users))
-    rejects.append(_rejects("accounts", acc_rejects))
-
-    ins = books_admin.insert_books(t)
-    rejects.append(_rejects("insert_books", ins.rejects))
-    t = t.with_tables(books=_save(t, folder, "stage_books_1", ins.extra["books"]),
-                      book_tags=_save(t, folder, "stage_book_tags_1", ins.extra["book_tags"]))
-    edit = books_admin.patch_books(t)
-    rejects.append(_rejects("patch_books", edit.rejects))
-    t = t.with_tables(books=_save(t, folder, "stage_books_2", edit.table.select(*BOOK_COLUMNS)),
-                      book_tags=_save(t, folder, "book_tags", edit.extra["book_tags"]))
-    gone = books_admin.deactivate_books(t)
-    rejects.append(_rejects("deactivate_books", gone.rejects))
-    t = t.with_tables(books=_save(t, folder, "stage_books_3", gone.table))
-
-    judged = reviews.replay_reviews(t)
-    rejects.append(_rejects("reviews", judged.rejects))
-    t = t.with_tables(reviews=_save(t, folder, "reviews", judged.table))
-    _save(t, folder, "favorites", baskets.favorites_apply(t))
-
-    bought = checkout.run(t)
-    rejects.append(bought.verdicts.filter(F.col("verdict") != "accepted")
-                   .select("seq", F.col("verdict").alias("reason"), F.lit("checkout").alias("job")))
-    purchases = bought.requests.join(bought.priced.select("seq"), "seq", "left_semi").select("seq", "user_id")
-    new_orders, new_lines = checkout.new_orders_and_lines(t, bought.orders)
-    stock = bought.stock.withColumnRenamed("stock", "_stock")
-    books = (t.books.join(stock, "id", "left")
-             .withColumn("stock", F.coalesce("_stock", "stock")).select(*BOOK_COLUMNS))
-    t = t.with_tables(
-        books=_save(t, folder, "books", books),
-        cart=_save(t, folder, "cart", next_cart(t, purchases)),
-        book_orders=_save(t, folder, "stage_orders", t.book_orders.unionByName(new_orders)),
-        order_lines=_save(t, folder, "order_lines", t.order_lines.unionByName(new_lines)))
-
-    patched = orders.patch_orders(t)
-    rejects.append(_rejects("patch_orders", patched.rejects))
-    t = t.with_tables(book_orders=_save(t, folder, "book_orders", patched.table))
-
+    judged = refusals.judge_log(t)
+    rejects = _save(t, folder, "rejects", judged.refused)
+    sales = judged.sales
+    t = judged.accepted_only()
+
+    created = books_admin.insert_books(t)
+    # Edits and creations touch different books, so each adds its tag links to the other's.
+    tagged = t.with_tables(book_tags=created.extra["book_tags"])
+    purchases = (sales.checkout.requests.join(sales.checkout.priced.select("seq"), "seq", "left_semi")
+                 .select("seq", "user_id"))
+    new_orders, new_lines = checkout.new_orders_and_lines(t, sales.checkout.orders)
     appended = views.view_rows(t.api_requests, t, views.base_view_id(t)).drop("view_date")
-    t = t.with_tables(view_history=_save(t, folder, "view_history",
-                                         t.view_history.unionByName(appended)))
-    all_rejects = _save(t, folder, "rejects", reduce(DataFrame.unionByName, rejects))
-
-    summary = [t.table(name).agg(F.count(F.lit(1)).alias("row_count"))
-               .select(F.lit(name).alias("table"), "row_count")
-               for name in ("users", "books", "book_tags", "cart", "reviews", "book_orders",
-                            "order_lines", "view_history")]
-    summary.append(all_rejects.agg(F.count(F.lit(1)).alias("row_count"))
-                   .select(F.lit("rejects").alias("table"), "row_count"))
-    return reduce(DataFrame.unionByName, summary)
+    tables = {
+        "users": t.users.drop("known_from"),
+        "books": sales.books.unionByName(created.table.select(*BOOK_COLUMNS)),
+        "book_tags": books_admin.patch_books(tagged).extra["book_tags"],
+        "cart": next_cart(t, purchases),
+        "reviews": reviews.replay_reviews(t).table,
+        "book_orders": orders.patch_orders(t).table.unionByName(new_orders),
+        "order_lines": t.order_lines.unionByName(new_lines),
+        "view_history": t.view_history.unionByName(appended),
+    }
+    _save(t, folder, "favorites", baskets.favorites_apply(t))
+    written = {name: _save(t, folder, name, table) for name, table in tables.items()} | {"rejects": rejects}
+    return reduce(DataFrame.unionByName, [
+        table.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table"), "row_count")
+        for name, table in written.items()])
 
 
 def run_replay_request_log(spark, location, output=None):

@@ -45,7 +45,7 @@ def edit_book(r, body, books, stock):
 
 def serial_checkout(requests, books, users, promos):
     """requests: dicts seq, ts, actor_id, body (POST /api/orders, any order).
-    books: id -> (is_active, stock, price). users: set of ids.
+    books: id -> (is_active, stock, price). users: set of ids, or for each id the request that signed the user up.
     promos: code -> (discount_pct, valid_until, max_uses, used_count, is_active).
     Edits and removals of books among the requests take effect as they come.
     Returns seq -> (verdict, book_id, total), and the stock left."""
@@ -70,7 +70,7 @@ def serial_checkout(requests, books, users, promos):
                for it in items):
             out[r["seq"]] = ("bad_quantity", None, None)
             continue
-        if r["actor_id"] not in users:
+        if r["actor_id"] not in users or (isinstance(users, dict) and users[r["actor_id"]] >= r["seq"]):
             out[r["seq"]] = ("unknown_user", None, None)
             continue
         verdict = None
@@ -447,7 +447,7 @@ def serial_account_replay(users, log):
     for r in sorted(log, key=lambda r: r["seq"]):
         m, p, seq, ts, actor = r["method"], r["path"], r["seq"], r["ts"], r["actor_id"]
         body = parse_body(r["body"])
-        bad_body = body is None and r["body"] is not None
+        bad_body = body is None
         b = body or {}
 
         def active(uid):
@@ -556,3 +556,68 @@ def serial_account_replay(users, log):
                 holders[0].update(telegram_chat_id=chat_id, telegram_link_token=None,
                                   telegram_link_expires_at=None, updated_at=ts)
     return rejects, state
+
+
+def serial_refusals(users, log, books, orders, reviews, promos):
+    """Every refused request, judged by the state of the shop when it came: seq -> (route, reason).
+    ``books`` and ``promos`` as in serial_checkout; ``orders`` and ``reviews`` are sets of ids."""
+    found, _ = serial_account_replay(users, log)
+    sales = [r for r in log if (r["method"], r["path"]) == ("POST", "/api/orders")
+             or (r["method"] in ("PUT", "DELETE") and r["path"].startswith("/api/books/"))]
+    since = {u["id"]: -1 for u in users}
+    for r in log:
+        if r["path"] == "/api/auth/register" and r["seq"] not in found:
+            since.setdefault(parse_body(r["body"])["user_id"], r["seq"])
+    everyone = serial_checkout(sales, books, since, promos)[0]
+    found |= {seq: verdict for seq, (verdict, *_) in everyone.items() if verdict != "accepted"}
+    reviews = set(reviews)
+    routes = {}
+    for r in sorted(log, key=lambda r: r["seq"]):
+        parts = r["path"].split("/")
+        named = parts[-1] if parts[-1].isdigit() or len(parts[-1]) == 36 else None
+        route = routes[r["seq"]] = f"{r['method']} {r['path'] if named is None else '/'.join([*parts[:-1], ':id'])}"
+        body, reason = parse_body(r["body"]), None
+        admin, known = r["actor_role"] == "admin", since.get(r["actor_id"], r["seq"]) < r["seq"]
+        if route in ("POST /api/cart", "POST /api/favorites", "POST /api/history", "POST /api/reviews"):
+            amount, rating = (body or {}).get("quantity", 1), (body or {}).get("rating")
+            number = isinstance(rating, (int, float)) and not isinstance(rating, bool)
+            reason = ("malformed" if body is None else
+                      "bad_quantity" if route == "POST /api/cart" and (not _is_int(amount) or amount < 1) else
+                      "bad_rating" if route == "POST /api/reviews" and not (number and 1 <= rating <= 5) else
+                      "unknown_user" if not known else "unknown_book" if body.get("book_id") not in books else None)
+        elif route == "PATCH /api/cart/:id":
+            reason = "malformed" if body is None else None if "quantity" in body else "missing_quantity"
+        elif route in ("DELETE /api/cart/:id", "DELETE /api/favorites/:id"):
+            pass
+        elif route == "PATCH /api/reviews/:id":
+            reason = ("forbidden" if not admin else "malformed" if body is None else
+                      "bad_status" if body.get("status") not in ("pending", "approved", "hidden") else
+                      None if int(named) in reviews else "not_found")
+        elif route == "DELETE /api/reviews/:id":
+            reason = None if admin else "forbidden"
+            if admin and r["actor_id"] is not None:
+                reviews.discard(int(named))
+        elif route == "PATCH /api/orders/:id":
+            status = (body or {}).get("status") or None
+            reason = ("forbidden" if not admin else "malformed" if body is None else
+                      "not_found" if int(named) not in orders else
+                      "bad_status" if status not in (None, "processing", "confirmed", "shipping", "delivered", "cancelled") else None)
+        elif route in ("POST /api/books", "PUT /api/books/:id", "DELETE /api/books/:id"):
+            needed = ("title", "author", "price")
+            reason = ("forbidden" if not admin else None if route.startswith("DELETE") else "malformed" if body is None else
+                      ("missing_fields" if any(body.get(k) is None for k in needed) else None) if named is None else
+                      "empty_patch" if not BOOK_FIELDS & set(body) else
+                      "bad_value" if any(k in body and body[k] is None for k in (*needed, "stock", "is_active")) else
+                      None if int(named) in books else "not_found")
+        else:
+            continue
+        if r["actor_id"] is None:
+            reason = "unauthenticated"
+        if reason:
+            found[r["seq"]] = reason
+    return {seq: (routes[seq], reason) for seq, reason in found.items()}
+
+
+BOOK_FIELDS = {"title", "author", "genre_id", "publisher_id", "cover_type_id", "literature_type_id", "year_published", "pages",
+               "weight_g", "dimensions", "price", "old_price", "stock", "isbn", "cover_url", "description", "tag_new",
+               "tag_popular", "is_active"}
