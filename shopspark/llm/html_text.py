@@ -9,6 +9,7 @@ does not show is left out.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -18,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>|<[!?/][^>]*>""", re.DOTALL)
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 SPACE = re.compile(r"[ \t\n\r\f]+")
-HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
+TAG_START = re.compile(r"<(?=[a-zA-Z/!?])")
+NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.IGNORECASE)
 
 # Elements without content.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -39,7 +42,10 @@ ENDS = {
     **dict.fromkeys(["thead", "tbody", "tfoot"], ({"td", "th", "tr", "thead", "tbody", "tfoot", "caption"}, {"table"})),
 }
 LIMITS = {"table", "td", "th", "caption", "button", "object", "template"}  # a paragraph inside does not end one outside
-WIDEST = 60  # a longer cell does not widen its column
+BLOCKS = SPACED | LINED | LIMITS  # the end tag of an element in a line does not end these
+# Input fields whose value is not shown as text.
+NO_TEXT = set("hidden checkbox radio file image password color range".split())
+WIDEST = 60  # after a longer cell, the rest of its row goes on below, in its own columns
 
 
 class Node:
@@ -63,43 +69,57 @@ class Node:
             return True
         if not self.attributes:
             return False
-        return (self.attribute("hidden") is not None or bool(HIDING_STYLE.search(self.attribute("style") or ""))
+        return (self.attribute("hidden") is not None or bool(NOT_DISPLAYED.search(self.attribute("style") or ""))
                 or self.tag == "dialog" and self.attribute("open") is None)
 
+    def visible(self, inherited: bool) -> bool:
+        """Whether text shows right inside; unlike a hidden element, an invisible one may hold visible ones."""
+        own = VISIBILITY.findall(self.attribute("style") or "") if self.attributes else []
+        return own[-1].lower() == "visible" if own else inherited
+
 
 def parse(html: str) -> Node:
     root = Node("html")
-    stack, at = [root], 0
+    stack, at, text_from = [root], 0, 0
+    places: dict[str, list[int]] = defaultdict(list)  # where in the stack the open elements of each tag are
+
+    def nearest(tags: set[str]) -> int:
+        return max((places[tag][-1] for tag in tags if places[tag]), default=0)
+
+    def start(node: Node) -> None:
+        places[node.tag].append(len(stack))
+        stack.append(node)
+
+    def cut(depth: int) -> None:
+        while len(stack) > depth:
+            places[stack.pop().tag].pop()
 
     def end(tags: set[str], limits: set[str], implied: bool = True) -> None:
         """End the nearest open element of ``tags``; without an end tag of its own, also those of ``tags`` right around it."""
-        for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth].tag in limits:
-                break
-            if stack[depth].tag in tags:
-                last = depth
-                while implied and last > 1 and stack[last - 1].tag in tags:
-                    last -= 1
-                del stack[last:]
-                break
+        last = nearest(tags)
+        if last > nearest(limits):
+            while implied and last > 1 and stack[last - 1].tag in tags:
+                last -= 1
+            cut(last)
 
     def add_text(text: str) -> None:
         if text:
             if stack[-1].tag == "head" and not text.isspace():
-                stack.pop()
+                cut(len(stack) - 1)
             stack[-1].children.append(unescape(text) if "&" in text else text)
 
-    while match := TAG.search(html, at):
-        add_text(html[at:match.start()])
-        at = match.end()
+    while (opening := TAG_START.search(html, at)) and (match := TAG.match(html, opening.start())):
+        add_text(html[text_from:match.start()])
+        at = text_from = match.end()
         if not match[2]:
             continue
         tag = match[2].lower()
         if match[1]:
-            end({tag}, {"table"} - {tag} if tag not in ("div", "body", "html") else {"table", "td", "th"}, implied=False)
+            limits = BLOCKS if tag not in BLOCKS else {"table", "td", "th"} if tag in ("div", "body", "html") else {"table"}
+            end({tag}, limits - {tag}, implied=False)
             continue
         if stack[-1].tag == "head" and tag not in IN_HEAD:
-            stack.pop()
+            cut(len(stack) - 1)
         if tag in ("html", "body") and len(stack) > 1:
             continue
         if tag in SPACED or tag in LINED:
@@ -112,13 +132,12 @@ def parse(html: str) -> Node:
             close = re.compile(f"</{re.escape(tag)}(?=[\\s/>])", re.IGNORECASE).search(html, at)
             stop = close.start() if close else len(html)
             node.children.append(html[at:stop] if tag != "textarea" else unescape(html[at:stop]))
-            at = stop
-            stack.append(node)
-        elif tag not in VOID and not match[3].endswith("/"):
-            stack.append(node)
-        elif match[3].endswith("/") and tag not in VOID:
-            stack.append(node)  # only void elements can close themselves
-    add_text(html[at:])
+            at = text_from = stop
+            start(node)
+        elif tag not in VOID:  # others can't close themselves
+            start(node)
+    # A tag that the page never ends is text, like all that follows it.
+    add_text(html[text_from:])
     return root
 
 
@@ -184,11 +203,18 @@ class Table:
         for row in self.rows:
             for column, cell in row.items():
                 widths[column] = max(widths.get(column, 0), *(len(x) for x in cell if len(x) <= WIDEST), 0)
-        columns = sorted(column for column, width in widths.items() if width or any(any(r.get(column, ())) for r in self.rows))
+        begins, begin = {}, 0
+        for column in sorted(column for column, width in widths.items() if width or any(any(r.get(column, ())) for r in self.rows)):
+            begins[column], begin = begin, begin + widths[column] + 2
         for row in self.rows:
             for line in range(max(map(len, row.values()), default=0)):
-                cells = [row[c][line] if c in row and line < len(row[c]) else "" for c in columns]
-                text = "  ".join([cell.ljust(widths[c]) for c, cell in zip(columns, cells, strict=True)]).rstrip()
+                text = ""
+                for column, begin in begins.items():
+                    if column in row and line < len(row[column]) and row[column][line]:
+                        if begin and len(text) > begin - 2:
+                            yield text
+                            text = ""
+                        text = text.ljust(begin) + row[column][line]
                 if text:
                     yield text
 
@@ -198,10 +224,12 @@ def render(root: Node) -> str:
     tables: list[Table] = []
     lists: list[list] = []  # tag and next number of each open list
     literal = 0
-    steps: list[tuple] = [(root, False)]
+    steps: list[tuple] = [(root, False, True)]
     while steps:
-        node, leaving = steps.pop()
+        node, leaving, shown = steps.pop()
         if isinstance(node, str):
+            if not shown:
+                continue
             if literal:
                 page.write(node) if node else None
             else:
@@ -211,12 +239,16 @@ def render(root: Node) -> str:
         if not leaving:
             if node.hidden():
                 continue
-            steps.append((node, True))
-            steps.extend((child, False) for child in reversed(node.children))
+            shown = node.visible(shown)
+            steps.append((node, True, shown))
+            steps.extend((child, False, shown) for child in reversed(node.children))
         space = 2 if tag in SPACED and not (tag in ("ul", "ol") and len(lists) > leaving) else 1
         if tag == "br":
             if not leaving:
                 page.breaks, page.space = page.breaks + 1, False
+        elif tag == "input":
+            if shown and not leaving and (node.attribute("type") or "").lower() not in NO_TEXT:
+                page.flow(node.attribute("value") or " ")
         elif tag in ("td", "th") and tables:
             if leaving:
                 text, (page, lists) = page.text(), pages.pop()
@@ -254,8 +286,10 @@ def render(root: Node) -> str:
                         mark = f"{lists[-1][1]}."
                         lists[-1][1] += 1
                     page.indent = "  " * depth
-                    page.write(mark)
-                    page.marked, page.space, page.indent = True, True, "  " * (depth + 1)
+                    if shown:
+                        page.write(mark)
+                        page.marked, page.space = True, True
+                    page.indent = "  " * (depth + 1)
             elif tag == "pre":
                 literal += -1 if leaving else 1
     return page.text()

@@ -1,7 +1,7 @@
 """Remove passages that repeat across documents, three lines at a time.
 
 Every three consecutive lines with text form a window. Where the same window
-occurs again, in a later document or further down, all its lines go; windows
+occurs again, in a later document or further down, its lines go; windows
 overlap, so a long repeated passage is removed as one piece.
 """
 
@@ -13,6 +13,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from shopspark.llm.columns import OTHERS, put_back, set_aside
 
 WINDOW = 3
 
@@ -38,27 +41,32 @@ def find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                "place": pa.array(places, pa.int32()), "passage": pa.array(hashes, pa.int64())})
 
 
+def covered(full: list[int], places: list[int]) -> set[int]:
+    """Positions of the lines in the windows at ``places``."""
+    return {full[at + step] for at in places for step in range(WINDOW)}
+
+
 def cut_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, counts = [], []
-        for text, places in zip(batch.column("text").to_pylist(), batch.column("places").to_pylist(), strict=True):
-            if places:
+        for text, known, again, first in zip(*(batch.column(c).to_pylist() for c in ("text", "known", "again", "first")), strict=True):
+            gone = set()
+            if known or again:
                 lines, full = text_lines(text)
-                gone = {full[at + step] for at in places for step in range(WINDOW)}
-                text = "\n".join([line for i, line in enumerate(lines) if i not in gone])
-                counts.append(len(gone))
-            else:
-                counts.append(0)
+                gone = covered(full, known) | (covered(full, again) - covered(full, first))
+                text = "\n".join([line for i, line in enumerate(lines) if i not in gone]) if gone else text
+            counts.append(len(gone))
             texts.append(text)
-        at = batch.schema.get_field_index("text")
-        yield (batch.set_column(at, "text", pa.array(texts, pa.string())).drop_columns(["places"])
-               .append_column("lines_removed", pa.array(counts, pa.int64())))
+        yield pa.record_batch({"text": pa.array(texts, pa.string()), OTHERS: batch.column(OTHERS),
+                               "lines_removed": pa.array(counts, pa.int64())})
 
 
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """``documents`` with repeated passages cut from ``text``, and the number of lines_removed.
 
-    The first occurrence, by doc_id (null last) and then by place, stays. White
+    The first occurrence, by doc_id (null last) and then by place, stays. Where a
+    passage overlaps with its repetition, as in a run of equal lines, only the lines
+    after the first occurrence go. White
     space at the ends of lines does not count, and blank lines are neither
     compared nor removed. Texts with fewer than three lines stay whole, null
     texts stay null. A document may lose all its lines; its row stays. Rows
@@ -68,15 +76,23 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     documents = documents.drop("lines_removed")
     keyed = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     windows = keyed.mapInArrow(find_windows, "doc_id long, text_key long, place int, passage long")
-    spot = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "place")
-    first = windows.groupBy("passage").agg(F.min(spot).alias("first"), F.max(spot).alias("last")).where("first <> last")
-    gone = (windows.join(first.drop("last"), "passage").where(spot != F.col("first"))
-            .groupBy(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"))
-            .agg(F.collect_set("place").alias("places")))
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_key"))
-    joined = documents.join(gone, same, "left").drop("_doc", "_key")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
-    return joined.mapInArrow(cut_lines, f"{schema}, lines_removed long")
+    document = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    spot = F.struct(document.alias("document"), "place")
+    repeated = windows.groupBy("passage").agg(F.min(spot).alias("start"), F.max(spot).alias("end")).where("start <> end")
+    is_first, same_document = spot == F.col("start"), document == F.col("start.document")
+    # Windows that an earlier document has, those that come again in their own document, and first ones.
+    gone = (windows.join(repeated.drop("end"), "passage").groupBy("doc_id", "text_key").agg(
+        F.collect_set(F.when(~same_document, F.col("place"))).alias("known"),
+        F.collect_set(F.when(same_document & ~is_first, F.col("place"))).alias("again"),
+        F.collect_set(F.when(is_first, F.col("place"))).alias("first"))
+        .where("size(known) + size(again) > 0"))
+    rows = set_aside(documents, "text").withColumns({
+        "doc_id": F.col(OTHERS)["doc_id"].cast("long"),
+        "text_key": F.xxhash64("text")}).alias("d")
+    joined = (rows.join(gone.alias("g"), F.col("d.doc_id").eqNullSafe(F.col("g.doc_id")) & (F.col("d.text_key") == F.col("g.text_key")), "left")
+              .select("text", OTHERS, "known", "again", "first"))
+    cut = joined.mapInArrow(cut_lines, StructType([*joined.schema.fields[:2], StructField("lines_removed", LongType())]))
+    return put_back(cut, [*documents.columns, "lines_removed"], "text", "lines_removed")
 
 
 def deduplicate_lines(spark: SparkSession, location: str) -> DataFrame:

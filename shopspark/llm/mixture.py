@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from shopspark.llm.columns import put_back, set_aside
 from shopspark.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -149,12 +150,11 @@ def mixed_documents(documents: DataFrame, seed: int = 7, **options) -> DataFrame
     draw = F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id", "text_key"), F.lit(1_000_000)) / 1_000_000
     copies = (plan.where("size > 0")
               .withColumn("copies", F.floor(F.col("taken") / F.col("size") + draw).cast("int"))
-              .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-              .agg(F.max("copies").alias("_copies")).where("_copies > 0"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
-    return (documents.join(copies, same)
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*[F.col(f"`{c}`") for c in documents.columns]))
+              .groupBy("doc_id", "text_key").agg(F.max("copies").alias("copies")).where("copies > 0"))
+    rows = set_aside(documents, "doc_id", "text").withColumn("text_key", F.xxhash64("text")).alias("d")
+    same = F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.col("d.text_key") == F.col("c.text_key"))
+    taken = rows.join(copies.alias("c"), same).select("d.*", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return put_back(taken, documents.columns, "doc_id", "text")
 
 
 def mix_documents(spark: SparkSession, location: str) -> DataFrame:

@@ -8,7 +8,7 @@ that sequence in a few steps.
 
 from __future__ import annotations
 
-import base64
+import json
 import os
 from collections.abc import Iterator, Sequence
 from functools import cache
@@ -22,10 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopspark.llm.hashing import ragged
+from shopspark.llm.token_counts import PIECES, TOKENIZER, byte_letters
 
-# How byte-level BPE splits a text before merging.
-PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-RANKS = "byte_bpe_50k.tiktoken"
 TOKENS_AT_ONCE = 8_000_000
 KNOWN_PIECES = 400_000
 
@@ -34,12 +32,24 @@ class Encoder:
     """Token ids of texts; the ids of pieces seen before are looked up."""
 
     def __init__(self, path: str):
-        with open(path, "rb") as file:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-        self.bpe = tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
-        self.split = regex.compile(PIECES).findall
+        with open(path, encoding="utf-8") as file:
+            rules = json.load(file)
+        byte_of = {letter: byte for byte, letter in byte_letters().items()}
+        self.added = {token["content"]: token["id"] for token in rules["added_tokens"]}
+        # Ids of a byte-level vocabulary follow the order of its merges, so they serve as ranks.
+        ranks = {bytes(map(byte_of.get, token)): rank for token, rank in rules["model"]["vocab"].items() if token not in self.added}
+        self.bpe = tiktoken.Encoding("ranks", pat_str=PIECES.pattern, mergeable_ranks=ranks, special_tokens={})
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self.added_token = regex.compile(f"({'|'.join(map(regex.escape, longest_first))})") if self.added else None
         self.forget()
 
+    def split(self, text: str) -> list[str]:
+        """Pieces of a text; the strings of added tokens are pieces of their own."""
+        if not self.added_token or not self.added_token.search(text):
+            return PIECES.findall(text)
+        parts = self.added_token.split(text)
+        return [piece for part in parts for piece in ([part] if part in self.added else PIECES.findall(part))]
+
     def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids = np.empty(1 << 20, np.uint32)
@@ -47,7 +57,8 @@ class Encoder:
         self.used = 0
 
     def learn(self, piece: str) -> int:
-        ids, number = self.bpe.encode_ordinary(piece), len(self.known)
+        ids = [self.added[piece]] if piece in self.added else self.bpe.encode_ordinary(piece)
+        number = len(self.known)
         while self.used + len(ids) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
         if number + 2 > len(self.starts):
@@ -161,7 +172,7 @@ def packer(path: str, size: int, end_id: int):
     return run
 
 
-def pack_documents(documents: DataFrame, size: int = 2048, end_id: int = 1, ranks: str | None = None) -> DataFrame:
+def pack_documents(documents: DataFrame, size: int = 2048, end_id: int = 1, tokenizer: str | None = None) -> DataFrame:
     """One row per piece of a document: where it comes from, its ids and where it lies.
 
     Columns: doc_id, start (ids of the document before the piece), length, ids
@@ -169,15 +180,15 @@ def pack_documents(documents: DataFrame, size: int = 2048, end_id: int = 1, rank
     with ``end_id`` at its end), sequence_id and offset in the sequence.
     Sequences hold at most ``size`` ids and are filled from 0 without gaps.
     Null and empty texts are one piece with only ``end_id``; rows that repeat are packed
-    each; other columns are ignored. ``ranks`` is a file of BPE ranks, by default
-    the byte-level vocabulary in the folder that TOKENIZER_DIR names; workers
-    read it at the same path.
+    each; other columns are ignored. ``tokenizer`` is a JSON file of a byte-level BPE
+    vocabulary, by default the one in the folder that TOKENIZER_DIR names; workers
+    read it at the same path. Added tokens that a text spells out get their own ids.
 
     Every task packs its own rows, 8 million ids at a time, so nothing is
     shuffled and memory is bounded; only the last few sequences of each lot
     stay partly empty.
     """
-    path = ranks or os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         packer(path, size, end_id), "doc_id long, start long, length long, ids binary, doc_tokens long, "
         "sequence_id long, offset long")

@@ -96,10 +96,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     best = (events.withColumn("depth", F.sum("step").over(sweep))
             .withColumn("found", F.last("found", ignorenulls=True).over(level))
             .where("kind = 1 AND depth > 0")
-            .groupBy("host", "path").agg(F.max("found").alias("found")))
-    return (pages.join(best, ["host", "path"], "left")
-            .withColumns({"rule": F.col("found.rule"), "verdict": F.coalesce("found.verdict", F.lit(default))})
-            .drop("found"))
+            .groupBy("host", "path").agg(F.max("found").alias("found"))
+            .select("host", "path", "found.rule", "found.verdict"))
+    return pages.join(best, ["host", "path"], "left").withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
 
 def judge_pages(spark: SparkSession, location: str) -> DataFrame:

@@ -29,7 +29,8 @@ def made_up_texts() -> list[str | None]:
         texts.append(" ".join(tokens))
     passage = "\n".join(" ".join(rng.choices(words, k=9)) for _ in range(4))
     texts += [f"{rng.choice(words)}\n{passage}\n{rng.choice(words)}" for _ in range(3)]
-    texts += [None, "", " \t\n ", "one two", "One TWO", "ÀB àb", "x" * 300, "x" * 300, "long " * 30000, base[0], "퟿ 漢字 🙂"]
+    texts += [None, "", " \t\n ", "one two", "One TWO", "ÀB àb", "x" * 300, "x" * 300, "long " * 30000, base[0],
+              "<|endoftext|>", "in<|endoftext|><|endoftext|> it", "퟿ 漢字 🙂"]
     return texts
 
 
@@ -133,6 +134,46 @@ def test_repeated_lines_lose_every_later_window(spark):
         (6, "", 0), (7, "p\nq\nr", 3), (None, "", 3)], key=str)
 
 
+def cut_lines_serially(texts: list[str]) -> list[str]:
+    """Passages of three lines that came before are cut, line by line and document by document."""
+    seen: set[tuple] = set()
+    out = []
+    for text in texts:
+        lines = text.split("\n")
+        full = [i for i, line in enumerate(lines) if line.strip()]
+        windows = [tuple(lines[i].strip() for i in full[at:at + 3]) for at in range(len(full) - 2)]
+        here, gone, again, first = set(), set(), set(), set()
+        for at, window in enumerate(windows):
+            cover = set(full[at:at + 3])
+            if window in seen:
+                gone |= cover
+            elif window in here:
+                again |= cover
+            else:
+                first |= cover
+            here.add(window)
+        # A first occurrence protects its lines only if the passage comes again somewhere.
+        repeated = {w for w in here if w not in seen and (windows.count(w) > 1 or any(w in windows_of(t) for t in texts if t is not text))}
+        first = {i for at, w in enumerate(windows) if w in repeated and windows.index(w) == at for i in full[at:at + 3]}
+        out.append("\n".join(line for i, line in enumerate(lines) if i not in gone | (again - first)))
+        seen |= here
+    return out
+
+
+def windows_of(text: str) -> set[tuple]:
+    full = [line.strip() for line in text.split("\n") if line.strip()]
+    return {tuple(full[at:at + 3]) for at in range(len(full) - 2)}
+
+
+def test_repeated_lines_match_a_serial_scan(spark):
+    rng = random.Random(12)
+    texts = ["}\n}\n}\n}\nend", "a\nb\na\nb\na\nb\na"] + [
+        "\n".join(rng.choices(["}", "x", " x", "", "y", f"own {i}"], [4, 3, 1, 1, 1, 1], k=rng.randint(0, 14))) for i in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    assert [r.text for r in line_windows.remove_repeated_lines(docs).orderBy("doc_id").collect()] == cut_lines_serially(texts)
+    assert cut_lines_serially(texts[:1]) == ["}\n}\n}\nend"]
+
+
 def test_packing_gives_back_every_token(documents, rows):
     from tokenizers import Tokenizer
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
