@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopspark.llm.columns import put_back, set_aside
 from shopspark.llm.graph import settle
 from shopspark.llm.language import UNKNOWN, identify_languages, learn_languages
 from shopspark.llm.line_windows import remove_repeated_lines
@@ -28,16 +29,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = learn_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_languages(docs, model)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)).select(*docs.columns)
+    found = identify_languages(set_aside(docs, "text"), model)
+    known = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5))
+    return put_back(known, docs.columns, "text")
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that earlier documents have; documents with nothing left go."""
-    cut = remove_repeated_lines(docs)
+    used = [c for c in ("doc_id", "text", "n_chars") if c in docs.columns]
+    cut = remove_repeated_lines(set_aside(docs, *used))
     left = cut.where((F.col("lines_removed") == 0) | F.col("text").rlike(r"\S"))
     changed = {"n_chars": F.when(F.col("lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long")}
-    return left.withColumns(changed if "n_chars" in docs.columns else {}).select(*docs.columns)
+    return put_back(left.withColumns(changed if "n_chars" in used else {}), docs.columns, *used)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,11 +50,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     repeated: exactly one row of each group stays, one without doc_id only if all are.
     """
     # Written once, so that every later read sees the same numbers.
-    rows = settle(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
-    first = (groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id")
-             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")))
-    return rows.join(first.select("first._row"), "_row", "left_semi").select(*docs.columns)
+    rows = settle(set_aside(docs, "doc_id", "text").withColumn("row", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
+    first = (groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")))
+    return put_back(rows.join(first.select("first.row"), "row", "left_semi"), docs.columns, "doc_id", "text")
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
