@@ -3,15 +3,16 @@
 Batch twin: per order, a window in ``seq`` order carries the last non-empty
 status, note and tracking number forward from the stored order.
 
-Stream: commands are keyed by order; ``applyInPandasWithState`` keeps one
-small row per order (status, note, tracking number, last applied seq), seeded
-from the stored order through a stream-static join, so each micro-batch only
-touches the orders it names. A command at or below the order's last applied
-seq was already applied (or is late) and changes nothing.
+Stream: ``applyInPandasWithState`` keeps each order's patches in ``seq`` order,
+seeded from the stored order through a stream-static join, so a micro-batch only
+touches the orders it names. A patch that arrives late takes its place among the
+others, and every change that comes out differently is written again with a
+higher revision. So the changes end the same whatever order the files come in.
 """
 
 from __future__ import annotations
 
+import json
 import os
 
 import pandas as pd
@@ -31,7 +32,10 @@ CHANGE_COLUMNS = ("seq", "order_id", "old_status", "new_status", "tracking_numbe
                   "delivery_note", "ts")
 CHANGE_SCHEMA = ("seq long, order_id long, old_status string, new_status string, "
                  "tracking_number string, delivery_note string, ts timestamp")
-STATE_SCHEMA = "status string, tracking_number string, delivery_note string, last_seq long"
+# A later revision replaces what an earlier one said of the same seq; new_status is NULL where no change is left.
+# is_new marks the first time that a patch counts as a change.
+REVISED_SCHEMA = f"{CHANGE_SCHEMA}, revision long, is_new boolean"
+STATE_SCHEMA = "history string"
 # Closing line of every notification.
 DEFAULT_FOOTER = "Подробности доступны в личном кабинете."
 
@@ -67,38 +71,40 @@ def _value(v):
 
 
 def _apply_patches(key, batches, state):
-    if state.exists:
-        status, tracking, note, last_seq = state.get
-    else:
-        status = tracking = note = None
-        last_seq = None
-    out = []
-    # An order's patches arrive in several chunks that are not in seq order.
+    """Replay an order's patches with those that have come in; yield the changes that are new or different."""
     chunks = [pdf for pdf in batches if len(pdf)]
-    for row in pd.concat(chunks).sort_values("seq").itertuples(index=False) if chunks else ():
-        if last_seq is None:
-            status, tracking, note = (_value(row.seed_status), _value(row.seed_tracking),
-                                      _value(row.seed_note))
-            last_seq = -1
-        if row.seq <= last_seq:
-            continue
-        if _value(row.tracking_number) is not None:
-            tracking = row.tracking_number
-        if _value(row.delivery_note) is not None:
-            note = row.delivery_note
-        new_status = _value(row.status)
-        if new_status is not None and new_status != status:
-            out.append((row.seq, row.order_id, status, new_status, tracking, note, row.ts))
-        if new_status is not None:
-            status = new_status
-        last_seq = row.seq
-    if last_seq is not None:
-        state.update((status, tracking, note, last_seq))
-    yield pd.DataFrame(out, columns=list(CHANGE_COLUMNS))
+    if not chunks:
+        return
+    rows = list(pd.concat(chunks).itertuples(index=False))
+    seed = [_value(v) for v in (rows[0].seed_status, rows[0].seed_tracking, rows[0].seed_note)]
+    order = json.loads(state.get[0]) if state.exists else {"seed": seed, "revision": 0, "patches": {}}
+    for row in rows:
+        patch = [_value(v) for v in (row.status, row.tracking_number, row.delivery_note)]
+        order["patches"].setdefault(str(row.seq), {"ts": row.ts.value, "patch": patch, "change": None, "told": False})
+    order["revision"] += 1
+    (status, tracking, note), out = order["seed"], []
+    for seq in sorted(order["patches"], key=int):
+        entry = order["patches"][seq]
+        new_status, new_tracking, new_note = entry["patch"]
+        tracking, note = new_tracking or tracking, new_note or note
+        change = [status, new_status, tracking, note] if new_status and new_status != status else None
+        status = new_status or status
+        if change != entry["change"]:
+            out.append((int(seq), key[0], *(change or [None] * 4), pd.Timestamp(entry["ts"]), order["revision"],
+                        change is not None and not entry["told"]))
+            entry.update(change=change, told=entry["told"] or change is not None)
+    state.update((json.dumps(order),))
+    yield pd.DataFrame(out, columns=[*CHANGE_COLUMNS, "revision", "is_new"])
+
+
+def newest(revised: DataFrame) -> DataFrame:
+    """The changes as their last revisions state them."""
+    last = revised.groupBy("seq").agg(F.max_by(F.struct(*CHANGE_COLUMNS[1:]), "revision").alias("last"))
+    return last.select("seq", "last.*").filter("new_status IS NOT NULL")
 
 
 def change_stream(t: ShopTables, requests: DataFrame) -> DataFrame:
-    """Streaming order status changes from a stream of logged requests."""
+    """Streaming order status changes from a stream of logged requests, with their revisions."""
     cmds = order_patch_commands(t.with_tables(api_requests=requests))
     seed = t.book_orders.select(F.col("id").alias("order_id"), F.col("status").alias("seed_status"),
                                 F.col("tracking_number").alias("seed_tracking"),
@@ -106,7 +112,7 @@ def change_stream(t: ShopTables, requests: DataFrame) -> DataFrame:
     accepted = (cmds.filter(F.col("reason").isNull())
                 .select("seq", "ts", "order_id", *PATCH_FIELDS).join(seed, "order_id"))
     return accepted.groupBy("order_id").applyInPandasWithState(
-        _apply_patches, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        _apply_patches, REVISED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
 def order_status_changes(t: ShopTables, log_folder: str, base: str,
@@ -123,7 +129,7 @@ def order_status_changes(t: ShopTables, log_folder: str, base: str,
     run_to_end(changes.writeStream.format("parquet").option("path", out), ckpt)
     logged = t.with_tables(api_requests=request_log(spark, log_folder, pattern))
     write_version(patch_orders(logged).table, os.path.join(base, "book_orders"))
-    return spark.read.schema(CHANGE_SCHEMA).parquet(out)
+    return newest(spark.read.schema(REVISED_SCHEMA).parquet(out))
 
 
 def notification_outbox(t: ShopTables, changes: DataFrame,
@@ -151,12 +157,15 @@ def run_order_status_changes(spark, location, base=None):
     return order_status_changes(t, location, base or scratch_path(spark, "order_status_changes"))
 
 
-def run_notification_outbox(spark, location, base=None):
-    """Stream changes into the outbox table: each change is sent at most once."""
-    t = ShopTables.open(spark, location)
+def run_notification_outbox(spark, location, base=None, shop: ShopTables | None = None):
+    """Stream changes into the outbox table: each change is sent once, as it was when first known.
+
+    ``location`` holds the log, and the other tables unless ``shop`` has them.
+    """
+    t = shop or ShopTables.open(spark, location)
     base = base or scratch_path(spark, "notification_outbox")
     out, ckpt = job_folders(base)
-    changes = change_stream(t, request_stream(spark, location))
+    changes = change_stream(t, request_stream(spark, location)).filter("is_new")
     run_to_end(notification_outbox(t, changes).writeStream.format("parquet").option("path", out),
                ckpt)
     return spark.read.parquet(out).select("seq", "order_id", "chat_id", "message")

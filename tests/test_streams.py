@@ -58,6 +58,44 @@ def test_status_changes_stream_equals_batch(spark, medium, split_log):
     assert again.count() == got.count()
 
 
+def deliver(source: str, folder: str, order: list[int]):
+    """Put the parts of a split log into ``folder`` in another order; yield after each."""
+    names = sorted(os.listdir(source))
+    for i in order:
+        os.link(os.path.join(source, names[i]), os.path.join(folder, names[i]))
+        yield names[i]
+
+
+def test_status_changes_of_late_files_agree_with_the_orders(spark, medium, split_log, tmp_path):
+    t, log = ShopTables.open(spark, medium), str(tmp_path / "log")
+    os.makedirs(log)
+    for _ in deliver(split_log, log, [2, 0, 3, 1]):
+        got = order_status.order_status_changes(t, log, str(tmp_path / "job"))
+    assert_same_rows(spark_rows(got), spark_rows(order_status.status_changes(t)))
+    last = {r.order_id: r.new_status for r in sorted(got.collect(), key=lambda r: r.seq)}
+    orders = {r.id: r.status for r in spark.read.parquet(str(tmp_path / "job/book_orders/version=3")).collect()}
+    assert last and all(orders[order] == status for order, status in last.items())
+
+
+def test_every_change_is_announced_once(spark, medium, split_log, tmp_path):
+    t, log = ShopTables.open(spark, medium), str(tmp_path / "log")
+    os.makedirs(log)
+    for _ in deliver(split_log, log, [0, 1, 2, 3]):
+        got = order_status.run_notification_outbox(spark, log, str(tmp_path / "job"), t)
+    expected = order_status.notification_outbox(t, order_status.status_changes(t))
+    assert_same_rows(spark_rows(got), spark_rows(expected))
+    message = max((r.message for r in got.collect()), key=len).split("\n")
+    assert message[0].startswith("Статус заказа №") and message[-1] == order_status.DEFAULT_FOOTER
+
+
+def test_late_files_leave_the_same_carts(spark, medium, split_log, tmp_path):
+    t, log = ShopTables.open(spark, medium), str(tmp_path / "log")
+    os.makedirs(log)
+    for _ in deliver(split_log, log, [3, 1, 0, 2]):
+        got = carts.cart_state(t, log, str(tmp_path / "job"))
+    assert_same_rows(spark_rows(got), spark_rows(carts.cart_state_batch(t)))
+
+
 def test_chat_stream_equals_batch(spark, medium, split_log):
     t = ShopTables.open(spark, medium)
     base = tempfile.mkdtemp(prefix="shopspark-chat-")
