@@ -155,6 +155,18 @@ def top_rows(df: DataFrame, keys: list[Column], limit: int, offset: int = 0,
     return ranked.withColumn("position", (F.col("_rn") - offset).cast("int")).drop("_rn")
 
 
+def rated_page(books: DataFrame, t: ShopTables, sort: str, limit: int, offset: int = 0) -> DataFrame:
+    """``top_rows`` of ``books`` with their ratings.
+
+    Unless ratings decide the order, only the books on the page are rated.
+    """
+    if sort == "rating":
+        return top_rows(_with_ratings(books, t.reviews), sort_keys(sort), limit, offset)
+    page = top_rows(books, sort_keys(sort), limit, offset)
+    shown = F.broadcast(page.select(F.col("id").alias("book_id")))  # at most ``limit`` rows
+    return _with_ratings(page, t.reviews.join(shown, "book_id", "left_semi"))
+
+
 CATALOG_PAGE_COLUMNS = ("position", "id", "title", "author", "genre_id", "price", "old_price",
                         "cover_url", "tag_new", "tag_popular", "stock", "genre",
                         "avg_rating", "review_count")
@@ -169,8 +181,7 @@ def catalog_page(t: ShopTables, genre_id: int | None = None, genre: str | None =
     Admin listings (``include_inactive``) also carry ``is_active``.
     """
     books = catalog_books(t, genre_id, genre, tag, include_inactive, search)
-    rated = _with_ratings(books, t.reviews)
-    page = top_rows(rated, sort_keys(sort), limit, offset)
+    page = rated_page(books, t, sort, limit, offset)
     cols = list(CATALOG_PAGE_COLUMNS) + (["is_active"] if include_inactive else [])
     return page.select(*cols)
 
@@ -210,10 +221,8 @@ def home_shelves(t: ShopTables, k: int = 12) -> DataFrame:
     """Newest books tagged new and best-rated books tagged popular, k each."""
     books = _with_flags(t.books.filter(F.col("is_active")), t)
     cols = ["book_id", "title", "price", "avg_rating", "review_count"]
-    fresh = top_rows(_with_ratings(books.filter(F.col("tag_new")), t.reviews),
-                     sort_keys("new"), k)
-    popular = top_rows(_with_ratings(books.filter(F.col("tag_popular")), t.reviews),
-                       sort_keys("rating"), k)
+    fresh = rated_page(books.filter(F.col("tag_new")), t, "new", k)
+    popular = rated_page(books.filter(F.col("tag_popular")), t, "rating", k)
     shelf = lambda df, name: df.select(F.lit(name).alias("shelf"), "position",
                                        F.col("id").alias("book_id"), *cols[1:])
     return shelf(fresh, "new").unionByName(shelf(popular, "popular"))

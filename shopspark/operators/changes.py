@@ -9,12 +9,13 @@ a loop over rows.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopspark.session import checkpoint_dir, materialize
+from shopspark.session import checkpoint_dir, materialize, scratch_path
 from shopspark.sources.requests import PAYLOAD
 from shopspark.sources.tables import ShopTables
 
@@ -153,59 +154,48 @@ def admit_serially(spark: SparkSession, claims: DataFrame, capacity: DataFrame,
     against earlier accepted-or-pending demand. The earliest pending command
     is always settled, so the loop ends with the serial result; in practice a
     few rounds settle everything. Items whose total demand fits their capacity
-    are never contested and skip the running sums, and each round only
-    recomputes items that still have a pending line. Each round's state is
-    written to the shared checkpoint folder and read back, so lineage stays
-    short, size estimates stay real, and a lost executor recomputes at most
-    one round.
+    are never contested and take no part. Each round reads and writes only the lines
+    of items that still have a pending one, so rounds shrink, and a verdict is
+    written once. The written rounds keep the lineage short and size estimates
+    real, and a lost executor recomputes at most one round.
     """
     checkpoint_dir(spark)
     lines = (claims.join(capacity, "item", "left")
              .select("seq", "line", "item", F.col("demand").cast("long").alias("demand"),
                      F.col("capacity").cast("long").alias("capacity")))
-    commands = claims.select("seq").distinct()
     # Items whose whole demand fits are never the reason for a reject.
     totals = lines.groupBy("item").agg(F.sum("demand").alias("_total"))
     lines = (lines.join(totals, "item")
-             .withColumn("contested", F.col("capacity").isNotNull()
-                         & (F.col("_total") > F.col("capacity")))
-             .drop("_total"))
-    lines = lines.transform(materialize)
-    state = commands.withColumn("status", F.lit("pending")).transform(materialize)
+             .withColumn("contested", F.col("capacity").isNotNull() & (F.col("_total") > F.col("capacity")))
+             .drop("_total").transform(materialize))
+    live = lines.filter("contested").drop("contested").withColumn("status", F.lit("pending"))
+    free = lines.groupBy("seq").agg(F.bool_or("contested").alias("contested")).filter("NOT contested")
+    verdicts = scratch_path(spark, "verdicts")
+    free.select("seq", F.lit(True).alias("accepted")).write.parquet(os.path.join(verdicts, "round=0"))
 
     global last_rounds
     for rounds in range(max_rounds):
-        pending = state.filter(F.col("status") == "pending").count()
         last_rounds = rounds
-        if pending == 0:
+        if live.filter("status = 'pending'").isEmpty():
             break
-        live = (lines.filter("contested").join(state, "seq")
-                .filter(F.col("status") != "rejected"))
-        # Only items with an undecided line need new sums.
-        open_items = live.filter(F.col("status") == "pending").select("item").distinct()
-        contested = (live.join(open_items, "item", "left_semi")
-                     .withColumn("acc", F.when(F.col("status") == "accepted", F.col("demand"))
-                                 .otherwise(F.lit(0))))
-        contested = running_totals_before(contested, "item", "seq",
-                                          {"acc_before": "acc", "live_before": "demand"},
-                                          bucket_width)
-        verdict_lines = (contested.filter(F.col("status") == "pending")
-                         .select("seq",
-                                 (F.col("demand") > F.col("capacity") - F.col("acc_before"))
-                                 .alias("fails"),
-                                 (F.col("demand") <= F.col("capacity") - F.col("live_before"))
-                                 .alias("fits")))
-        per_cmd = verdict_lines.groupBy("seq").agg(F.bool_or("fails").alias("fails"),
-                                                   F.bool_and("fits").alias("fits"))
-        state = (state.join(per_cmd, "seq", "left")
-                 .withColumn("status",
-                             F.when(F.col("status") != "pending", F.col("status"))
-                             .when(F.coalesce("fails", F.lit(False)), F.lit("rejected"))
-                             .when(F.coalesce("fits", F.lit(True)), F.lit("accepted"))
-                             .otherwise(F.lit("pending")))
-                 .select("seq", "status")
-                 .transform(materialize))
+        sums = running_totals_before(
+            live.withColumn("acc", F.when(F.col("status") == "accepted", F.col("demand")).otherwise(F.lit(0))),
+            "item", "seq", {"acc_before": "acc", "live_before": "demand"}, bucket_width)
+        per_command = (sums.filter("status = 'pending'").groupBy("seq").agg(
+            F.bool_or(F.col("demand") > F.col("capacity") - F.col("acc_before")).alias("fails"),
+            F.bool_and(F.col("demand") <= F.col("capacity") - F.col("live_before")).alias("fits")))
+        judged = (live.join(per_command, "seq", "left")
+                  .withColumn("settled", (F.col("status") == "pending") & (F.col("fails") | F.col("fits")))
+                  .withColumn("status", F.when(F.col("status") != "pending", F.col("status"))
+                              .when(F.col("fails"), F.lit("rejected")).when(F.col("fits"), F.lit("accepted"))
+                              .otherwise(F.lit("pending")))
+                  .drop("fails", "fits").transform(materialize))
+        (judged.filter("settled").groupBy("seq").agg(F.first("status").alias("status"))
+         .select("seq", (F.col("status") == "accepted").alias("accepted"))
+         .write.parquet(os.path.join(verdicts, f"round={rounds + 1}")))
+        open_items = judged.filter("status = 'pending'").select("item").distinct()
+        live = judged.filter("status <> 'rejected'").drop("settled").join(open_items, "item", "left_semi")
     else:
         raise RoundLimitExceeded(f"admission not settled after {max_rounds} rounds")
 
-    return state.select("seq", (F.col("status") == "accepted").alias("accepted"))
+    return spark.read.schema("seq long, accepted boolean").parquet(verdicts)

@@ -119,29 +119,36 @@ def check_rows(t: ShopTables) -> DataFrame:
 
 
 def check_unique(t: ShopTables) -> DataFrame:
-    """``(table, rule, value, n)`` for every key value held by several rows."""
+    """``(table, rule, value, n)`` for every key value held by several rows.
+
+    Each table is read once, for all its keys, and all keys are counted together.
+    """
     parts = []
-    for table, cols in UNIQUE_KEYS:
-        df = t.table(table)
-        not_null = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-        parts.append(df.filter(not_null).groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-                     .filter(F.col("n") > 1)
-                     .select(F.lit(table).alias("table"), F.lit("+".join(cols)).alias("rule"),
-                             F.concat_ws("|", *[F.col(c).cast("string") for c in cols]).alias("value"),
-                             "n"))
-    return reduce(DataFrame.unionByName, parts)
+    for table in dict.fromkeys(table for table, _ in UNIQUE_KEYS):
+        keys = [F.struct(F.lit("+".join(cols)).alias("rule"), F.array(*[F.col(c).cast("string") for c in cols]).alias("value"))
+                for name, cols in UNIQUE_KEYS if name == table]
+        parts.append(t.table(table).select(F.lit(table).alias("table"), F.inline(F.array(*keys))))
+    held = reduce(DataFrame.unionByName, parts).filter(~F.exists("value", F.isnull))
+    return (held.groupBy("table", "rule", "value").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+            .select("table", "rule", F.array_join("value", "|").alias("value"), "n"))
 
 
 def check_foreign_keys(t: ShopTables) -> DataFrame:
-    """``(table, key, column)`` for every child row naming a missing parent."""
+    """``(table, key, column)`` for every child row naming a missing parent.
+
+    Each table is read once, for all its references, and all are looked up together.
+    """
     parts = []
-    for child, col, parent in FOREIGN_KEYS:
-        parent_ids = t.table(parent).select(F.col("id").alias("_pid")).distinct()
-        orphans = (t.table(child).filter(F.col(col).isNotNull())
-                   .join(parent_ids, F.col(col) == F.col("_pid"), "left_anti"))
-        parts.append(orphans.select(F.lit(child).alias("table"), row_key(child).alias("key"),
-                                    F.lit(col).alias("column")))
-    return reduce(DataFrame.unionByName, parts).distinct()
+    for child in dict.fromkeys(child for child, _, _ in FOREIGN_KEYS):
+        references = [F.struct(F.lit(col).alias("column"), F.lit(parent).alias("parent"), F.col(col).cast("string").alias("id"))
+                      for name, col, parent in FOREIGN_KEYS if name == child]
+        parts.append(t.table(child).select(F.lit(child).alias("table"), row_key(child).alias("key"),
+                                           F.inline(F.array(*references))))
+    parents = reduce(DataFrame.unionByName, [
+        t.table(parent).select(F.lit(parent).alias("parent"), F.col("id").cast("string").alias("id"))
+        for parent in dict.fromkeys(parent for _, _, parent in FOREIGN_KEYS)])
+    named = reduce(DataFrame.unionByName, parts).filter("id IS NOT NULL")
+    return named.join(parents, ["parent", "id"], "left_anti").select("table", "key", "column").distinct()
 
 
 CHECKS = ("rows", "unique", "foreign")

@@ -100,10 +100,10 @@ def order_search(t: ShopTables, status: str | None = None, search: str | None =
 def admin_orders(t: ShopTables, status: str | None = None, search: str | None = None) -> DataFrame:
     """Admin order list: all order columns, buyer contact, units and lines."""
     found = order_search_filter(t.book_orders, t.users, status, search)
-    return global_position(
-        _with_lines(found, t).select(*ORDER_COLUMNS, "email", "first_name", "last_name",
-                                     "item_count", "items"),
-        [F.col("created_at").desc(), F.col("id").asc()])
+    # Only the sort keys take part in the ranking; contacts and lines join what it found.
+    places = global_position(found.select("id", "created_at"), [F.col("created_at").desc(), F.col("id").asc()])
+    return (_with_lines(found, t).join(places.select("id", "position"), "id")
+            .select(*ORDER_COLUMNS, "email", "first_name", "last_name", "item_count", "items", "position"))
 
 
 def orders_full(t: ShopTables) -> DataFrame:

@@ -47,6 +47,7 @@ def users_by_sign_up(t: ShopTables) -> tuple[DataFrame, DataFrame]:
 
 def judge_log(t: ShopTables) -> JudgedLog:
     """Judge every request of the log; those of routes that change nothing are never refused."""
+    t = R.with_stored_commands(t)
     users, refused_accounts = users_by_sign_up(t)
     t = t.with_tables(users=users)
     sales = sales_replay.replay_sales(t)

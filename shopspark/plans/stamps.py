@@ -65,4 +65,4 @@ def stamp_updates(t: ShopTables) -> DataFrame:
 
 
 def run_stamp_updates(spark, location):
-    return stamp_updates(ShopTables.open(spark, location))
+    return stamp_updates(R.with_stored_commands(ShopTables.open(spark, location)))

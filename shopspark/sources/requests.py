@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopspark.session import scratch_path
 from shopspark.sources.tables import ShopTables
 
 _UUID = "[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}"
@@ -20,6 +21,7 @@ _ID_TEXT = f"(?:[0-9]+|{_UUID})"
 _ID_SEGMENT = f"(?<=/){_ID_TEXT}(?=/|$)"
 
 PAYLOAD = "payload"
+COMMAND = "command"  # folder of a stored command log
 
 
 def route_of(method: Column, path: Column) -> Column:
@@ -32,8 +34,10 @@ def parse_requests(api_requests: DataFrame) -> DataFrame:
 
     ``set_fields`` lists the body's top-level keys (keys with null values
     included) in ascending order; ``reason`` is 'malformed' when a body is
-    present but is not a JSON object.
+    present but is not a JSON object. A log that is parsed already stays as it is.
     """
+    if PAYLOAD in api_requests.columns:
+        return api_requests
     payload = F.try_parse_json("body")
     is_object = F.coalesce(F.schema_of_variant(payload).startswith("OBJECT"), F.lit(False))
     keys = F.array_sort(F.array_distinct(F.json_object_keys("body")))
@@ -59,8 +63,10 @@ def route_requests(t: ShopTables, route: str) -> DataFrame:
     """Parsed requests of one route, e.g. 'PATCH /api/cart/:id'.
 
     The method filter reaches the Parquet scan; the route test runs on the
-    few remaining rows.
+    few remaining rows. Of a stored command log only the route's folder is read.
     """
+    if COMMAND in t.api_requests.columns:
+        return t.api_requests.filter((F.col(COMMAND) == route_table_name(route)) & (F.col("route") == route))
     method, _ = route.split(" ", 1)
     reqs = t.api_requests.filter(F.col("method") == method)
     return parse_requests(reqs).filter(F.col("route") == route)
@@ -178,6 +184,17 @@ def route_table_name(route: str) -> str:
     return "_".join([method.lower()] + parts)
 
 
+def with_stored_commands(t: ShopTables) -> ShopTables:
+    """``t`` with its log parsed once and stored by route, for jobs that read many routes."""
+    parsed = parse_requests(t.api_requests)
+    command = F.lit("other")
+    for route in ROUTE_FIELDS:
+        command = F.when(F.col("route") == route, route_table_name(route)).otherwise(command)
+    folder = scratch_path(t.spark, "commands")
+    parsed.withColumn(COMMAND, command).write.partitionBy(COMMAND).parquet(folder)
+    return t.with_tables(api_requests=t.spark.read.parquet(folder))
+
+
 def write_command_tables(t: ShopTables, folder: str) -> DataFrame:
     """Write one typed command table per route, and the malformed rows apart.
 
@@ -214,7 +231,6 @@ def write_command_tables(t: ShopTables, folder: str) -> DataFrame:
 def run_read_request_log(spark, location, output=None):
     """The typed command table, read back from the per-route tables written
     to ``output`` (one parse of the log)."""
-    from shopspark.session import scratch_path
     t = ShopTables.open(spark, location)
     folder = output or scratch_path(spark, "commands")
     write_command_tables(t, folder)
