@@ -227,7 +227,7 @@ def serial_register(users, log):
         if not (r["method"] == "POST" and r["path"] == "/api/auth/register"):
             continue
         body = parse_body(r["body"])
-        if body is None and r["body"] is not None:
+        if body is None:
             out[r["seq"]] = "malformed"
             continue
         body = body or {}
@@ -280,7 +280,7 @@ def serial_update_profiles(users, log):
         if r["actor_id"] is None:
             rejects[r["seq"]] = "unauthenticated"
             continue
-        if body is None and r["body"] is not None:
+        if body is None:
             rejects[r["seq"]] = "malformed"
             continue
         body = body or {}
@@ -315,7 +315,7 @@ def serial_patch_users(users, log):
             rejects[r["seq"]] = "unauthenticated"
         elif r["actor_role"] != "admin":
             rejects[r["seq"]] = "forbidden"
-        elif body is None and r["body"] is not None:
+        elif body is None:
             rejects[r["seq"]] = "malformed"
         else:
             body = body or {}
@@ -354,7 +354,7 @@ def serial_moderate(reviews, log):
             rejects[r["seq"]] = "unauthenticated"
         elif r["actor_role"] != "admin":
             rejects[r["seq"]] = "forbidden"
-        elif body is None and r["body"] is not None:
+        elif body is None:
             rejects[r["seq"]] = "malformed"
         elif (body or {}).get("status") not in ("pending", "approved", "hidden"):
             rejects[r["seq"]] = "bad_status"
@@ -379,7 +379,7 @@ def serial_cart_set(cart, log):
         if r["actor_id"] is None:
             rejects[r["seq"]] = "unauthenticated"
             continue
-        if body is None and r["body"] is not None:
+        if body is None:
             rejects[r["seq"]] = "malformed"
             continue
         body = body or {}
