@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopspark.functions.ranking import position_within
@@ -86,6 +86,29 @@ def bought_together(t: ShopTables, k: int = 10) -> DataFrame:
     return ranked.join(shown, "other_id").select("book_id", "position", "other_id", "title", "orders")
 
 
+def buyer_cohorts(t: ShopTables) -> DataFrame:
+    """How many of each month's new buyers order again in later months, and what they spend.
+
+    Cancelled orders neither count nor make anyone a buyer. Orders are summed per
+    buyer and month first, so what follows is as small as the months allow.
+    """
+    months = (t.book_orders.filter(~F.col("status").eqNullSafe(CANCELLED))
+              .groupBy("user_id", F.to_date(F.date_trunc("month", "created_at")).alias("month"))
+              .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("revenue"))
+              .withColumn("cohort", F.min("month").over(Window.partitionBy("user_id"))))
+    cells = months.groupBy("cohort", "month").agg(
+        F.count(F.lit(1)).alias("buyers"), F.sum("orders").alias("orders"), F.sum("revenue").cast(REVENUE).alias("revenue"))
+    # All of a cohort's buyers have an order in its first month.
+    size = F.max(F.when(F.col("month") == F.col("cohort"), F.col("buyers"))).over(Window.partitionBy("cohort"))
+    return (cells.withColumn("cohort_size", size)
+            .select("cohort", "month", "cohort_size", "buyers", (F.col("buyers") / F.col("cohort_size")).alias("retention"),
+                    "orders", "revenue"))
+
+
+def run_buyer_cohorts(spark, location):
+    return buyer_cohorts(ShopTables.open(spark, location))
+
+
 def run_sales_report(spark, location):
     return sales_report(ShopTables.open(spark, location))
 
@@ -132,3 +155,13 @@ r AS (SELECT p.book_id, row_number() OVER (PARTITION BY p.book_id ORDER BY order
   other_id, title, orders FROM p JOIN books ON books.id = other_id AND is_active)
 SELECT * FROM r WHERE position <= 10
 """
+
+BUYER_COHORTS_SQL = """
+WITH o AS (SELECT user_id, CAST(date_trunc('month', created_at) AS DATE) AS month, total_amount
+  FROM book_orders WHERE status IS DISTINCT FROM 'cancelled'),
+c AS (SELECT user_id, min(month) AS cohort FROM o GROUP BY user_id),
+s AS (SELECT cohort, count(*) AS cohort_size FROM c GROUP BY cohort)
+SELECT cohort, month, cohort_size, count(DISTINCT user_id) AS buyers, count(DISTINCT user_id) / cohort_size AS retention,
+  count(*) AS orders, CAST(sum(total_amount) AS DECIMAL(20,2)) AS revenue
+FROM o JOIN c USING (user_id) JOIN s USING (cohort) GROUP BY cohort, month, cohort_size
+"""
