@@ -32,7 +32,8 @@ def recommend_books(t: ShopTables, until: str = "2025-07-01", k: int = 10, relat
     """The ``k`` best active books for each buyer that they have not bought before ``until``.
 
     A book's score is the share of all buyers who have it, plus ``personal``
-    times its affinity to the buyer's own books. Candidates are the books
+    times the sum of its affinities to those of the buyer's own books that have it
+    among their ``related`` nearest. Candidates are the books
     related to what the buyer has, and as many of the most bought books as the
     buyer has books, plus ``k``: so ``k`` remain whatever the buyer owns, and the
     number of candidates follows the number of purchases.
