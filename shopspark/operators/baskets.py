@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shopspark import schemas
 from shopspark.functions.ranking import position_within
+from shopspark.operators.cart_limits import MAX_QUANTITY, adds_over_limit
 from shopspark.operators.changes import (
     Applied, accepted, first_reason, malformed, rejects_of, unauthenticated, with_known_user,
 )
@@ -24,7 +25,6 @@ from shopspark.sources.sinks import write_applied
 from shopspark.sources.tables import ShopTables
 
 CART_COLUMNS = [f.name for f in schemas.CART.fields]
-MAX_QUANTITY = 2**31 - 1  # what the quantity column can hold
 
 
 def _book_cols(t: ShopTables, *cols: str) -> DataFrame:
@@ -76,11 +76,30 @@ def book_requests(t: ShopTables, route: str, *checks: tuple[Column, str]) -> Dat
         (F.col("_bid").isNull(), "unknown_book")))
 
 
-def cart_add(t: ShopTables) -> Applied:
-    """Additive upsert of logged add-to-cart requests per (user, book)."""
+def add_requests(t: ShopTables) -> DataFrame:
+    """Logged add-to-cart requests with ``reason`` set on those refused, whatever the cart holds."""
     qty_ok = ~R.has("quantity") | (R.is_integer("quantity") & R.as_long("quantity").between(1, MAX_QUANTITY))
-    cmds = (book_requests(t, "POST /api/cart", (~F.coalesce(qty_ok, F.lit(False)), "bad_quantity"))
+    return (book_requests(t, "POST /api/cart", (~F.coalesce(qty_ok, F.lit(False)), "bad_quantity"))
             .withColumn("quantity", F.when(R.has("quantity"), R.as_long("quantity")).otherwise(F.lit(1))))
+
+
+def stored_pairs(t: ShopTables) -> DataFrame:
+    """The stored cart row with the lowest id of every pair."""
+    return (t.cart.groupBy("user_id", "book_id")
+            .agg(F.min_by(F.struct("quantity", "added_at"), "id").alias("r"))
+            .select("user_id", "book_id", "r.quantity", "r.added_at"))
+
+
+def cart_add(t: ShopTables) -> Applied:
+    """Additive upsert of logged add-to-cart requests per (user, book).
+
+    A request is refused ('over_limit') when the line can't hold its quantity too.
+    """
+    cmds = add_requests(t)
+    over = adds_over_limit(stored_pairs(t), accepted(cmds).select(
+        "seq", F.col("actor_id").alias("user_id"), "book_id", F.lit("add").alias("op"), "quantity"))
+    cmds = (cmds.join(over.withColumn("_over", F.lit("over_limit")), "seq", "left")
+            .withColumn("reason", F.coalesce("reason", "_over")))
     adds = (accepted(cmds).groupBy(F.col("actor_id").alias("user_id"), "book_id")
             .agg(F.sum("quantity").alias("_add"), F.min("seq").alias("_first_seq"),
                  F.min_by("ts", "seq").alias("_first_ts")))
@@ -90,13 +109,13 @@ def cart_add(t: ShopTables) -> Applied:
     grown = cart.select(
         "id", "user_id", "book_id",
         F.when((F.col("id") == F.col("_keep")) & F.col("_add").isNotNull(),
-               F.least(F.col("quantity") + F.col("_add"), F.lit(MAX_QUANTITY)))
+               F.col("quantity") + F.col("_add"))
         .otherwise(F.col("quantity"))
         .cast("int").alias("quantity"),
         "added_at")
     new_pairs = adds.join(keep_row, ["user_id", "book_id"], "left_anti")
     new_rows = fresh_ids(t.cart, new_pairs, "_first_seq").select(
-        "id", "user_id", "book_id", F.least("_add", F.lit(MAX_QUANTITY)).cast("int").alias("quantity"),
+        "id", "user_id", "book_id", F.col("_add").cast("int").alias("quantity"),
         F.col("_first_ts").alias("added_at"))
     return Applied(grown.unionByName(new_rows), rejects_of(cmds))
 

@@ -37,13 +37,9 @@ def next_cart(t: ShopTables, purchases: DataFrame) -> DataFrame:
     Each of the ``purchases`` ``(seq, user_id)`` empties its buyer's cart as it
     was then; what is added later stays.
     """
-    stored, events = carts.stored_pairs(t), carts.cart_events(t.api_requests)
+    stored, events = baskets.stored_pairs(t), carts.cart_events(t.api_requests)
     last = purchases.groupBy("user_id").agg(F.max("seq").alias("seq"))
-    held = stored.select("user_id", "book_id").unionByName(events.select("user_id", "book_id")).distinct()
-    emptied = held.join(last, "user_id").select(
-        "seq", F.lit(None).cast("timestamp").alias("ts"), "user_id", "book_id", F.lit("delete").alias("op"),
-        F.lit(None).cast("long").alias("quantity"))
-    live = carts.fold_cart(stored, events.unionByName(emptied)).filter("present")
+    live = carts.fold_cart(stored, events.unionByName(carts.emptied_by(last, stored, events))).filter("present")
     keep = t.cart.groupBy("user_id", "book_id").agg(F.min("id").alias("id"))
     first_add = (carts.cart_events(t.api_requests).filter(F.col("op") == "add")
                  .groupBy("user_id", "book_id").agg(F.min("seq").alias("_first")))

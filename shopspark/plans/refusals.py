@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopspark.operators import baskets, books_admin, orders, reviews
+from shopspark.operators.cart_limits import adds_over_limit
 from shopspark.operators.changes import rejects_of
 from shopspark.plans import account_replay, sales_replay
 from shopspark.session import materialize
 from shopspark.sources import requests as R
 from shopspark.sources.tables import ShopTables
+from shopspark.streaming import carts
 
 
 @dataclass
@@ -45,6 +47,14 @@ def users_by_sign_up(t: ShopTables) -> tuple[DataFrame, DataFrame]:
     return materialize(users.join(signed_up, "id", "left").fillna(-1, ["known_from"]), "users"), refused
 
 
+def overfull_carts(t: ShopTables, sales: sales_replay.SalesReplay, refused: DataFrame) -> DataFrame:
+    """``(seq)`` of cart additions that their line can't hold, after all that emptied it before."""
+    stored = baskets.stored_pairs(t)
+    events = carts.cart_events(t.api_requests.join(refused.select("seq"), "seq", "left_anti"))
+    purchases = sales.checkout.requests.join(sales.checkout.priced.select("seq"), "seq", "left_semi").select("seq", "user_id")
+    return adds_over_limit(stored, events.unionByName(carts.emptied_by(purchases, stored, events)))
+
+
 def judge_log(t: ShopTables) -> JudgedLog:
     """Judge every request of the log; those of routes that change nothing are never refused."""
     t = R.with_stored_commands(t)
@@ -54,12 +64,15 @@ def judge_log(t: ShopTables) -> JudgedLog:
     refused = [
         refused_accounts, sales.rejects, reviews.replay_reviews(t).rejects,
         sales.checkout.verdicts.filter("verdict <> 'accepted'").select("seq", F.col("verdict").alias("reason")),
-        *[job(t).rejects for job in (baskets.cart_add, baskets.cart_set, books_admin.insert_books, orders.patch_orders)],
+        *[job(t).rejects for job in (baskets.cart_set, books_admin.insert_books, orders.patch_orders)],
+        rejects_of(baskets.add_requests(t)),
         *[rejects_of(baskets.book_requests(t, route)) for route in ("POST /api/history", "POST /api/favorites")],
         *[rejects_of(baskets.removals(t, route)) for route in ("DELETE /api/cart/:id", "DELETE /api/favorites/:id")],
     ]
+    refused = materialize(reduce(DataFrame.unionByName, refused), "refused")
+    refused = refused.unionByName(overfull_carts(t, sales, refused).withColumn("reason", F.lit("over_limit")))
     routes = t.api_requests.select("seq", R.route_of(F.col("method"), F.col("path")).alias("route"))
-    found = reduce(DataFrame.unionByName, refused).join(routes, "seq").select("seq", "route", "reason")
+    found = refused.join(routes, "seq").select("seq", "route", "reason")
     return JudgedLog(t, sales, materialize(found, "refused"))
 
 
