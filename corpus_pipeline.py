@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopspark.llm.columns import put_back, set_aside
-from shopspark.llm.graph import settle
 from shopspark.llm.language import UNKNOWN, identify_languages, learn_languages
 from shopspark.llm.line_windows import remove_repeated_lines
 from shopspark.llm.mixture import mixed_documents
 from shopspark.llm.near_documents import near_duplicates
 from shopspark.llm.packing import pack_documents
+from shopspark.operators.components import settle
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

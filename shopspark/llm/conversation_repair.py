@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopspark.llm.graph import settle
+from shopspark.operators.components import settle
 
 BLANK, DUPLICATE, TRUNCATED, SOUND = "bdt-"
 ROLES = "sua?"  # initials of system, user and assistant; anything else

@@ -19,10 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopspark.llm.graph import (
-    block_pairs, connected_components, in_blocks, lowest_linked, settle, sorted_groups,
-)
+from shopspark.llm.graph import block_pairs, in_blocks, lowest_linked, sorted_groups
 from shopspark.llm.hashing import BASE, mix, powers, shingle_sets
+from shopspark.operators.components import connected_components, settle
 
 BANDS, ROWS = 32, 7
 EMPTY = np.uint64(2**64 - 1)

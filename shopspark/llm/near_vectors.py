@@ -16,10 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopspark.llm.graph import (
-    block_pairs, connected_components, in_blocks, lowest_linked, settle, sorted_groups,
-)
+from shopspark.llm.graph import block_pairs, in_blocks, lowest_linked, sorted_groups
 from shopspark.llm.hashing import BASE, mix, powers
+from shopspark.operators.components import connected_components, settle
 
 TABLES, DIRECTIONS, WIDTH, SEED = 32, 16, 2.0, 5
 

@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopspark.llm.graph import settle
 from shopspark.llm.hashing import CHUNK, mix, prefix_sums, ragged, range_hashes
+from shopspark.operators.components import settle
 
 PIECE = 24
 DIGITS = "digit long, run long, doc_id long, sure boolean"

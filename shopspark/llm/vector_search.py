@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from shopspark.llm.graph import settle
 from shopspark.llm.near_vectors import matrix, usable
+from shopspark.operators.components import settle
 
 FOUND = "query_id long, vec_id long, score long"
 SLICE = 256  # queries that are scored at once
