@@ -18,6 +18,7 @@ from shopspark.sources.tables import ShopTables
 from shopspark.streaming.common import job_folders, request_stream, run_to_end
 
 ROUTE = "POST /api/history"
+APPENDED = "id long, user_id string, book_id long, viewed_at timestamp, view_date date"
 
 
 def view_rows(requests: DataFrame, t: ShopTables, base_id: int) -> DataFrame:
@@ -49,7 +50,7 @@ def ingest_views(t: ShopTables, log_folder: str, base: str,
     rows = view_rows(request_stream(spark, log_folder, max_files_per_trigger=max_files_per_trigger),
                      t, base_view_id(t))
     run_to_end(rows.writeStream.format("parquet").partitionBy("view_date").option("path", out), ckpt)
-    return spark.read.parquet(out).select("id", "user_id", "book_id", "viewed_at", "view_date")
+    return spark.read.schema(APPENDED).parquet(out)
 
 
 def run_ingest_views(spark, location, base=None):

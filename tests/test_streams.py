@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shopspark.sources.tables import ShopTables
-from shopspark.streaming import carts, chat, order_status, views
+from shopspark.streaming import carts, chat, order_status, trending, views
 from tests.conftest import assert_same_rows, canon, spark_rows
 from tests.serial_models import serial_carts
 
@@ -120,3 +120,28 @@ def test_cart_state_matches_serial_model_and_batch(spark, medium, split_log):
     streamed = {(r.user_id, r.book_id): (r.quantity, canon(r.added_at))
                 for r in carts.cart_state(t, split_log, base, max_files_per_trigger=1).collect()}
     assert streamed == expected
+
+
+def test_streams_read_tables_of_part_files(spark, medium, tmp_path):
+    """A log stored as a folder of part files gives the same rows as one file."""
+    folder = str(tmp_path)
+    for table in ("api_requests", "view_history"):
+        (spark.read.parquet(os.path.join(medium, f"{table}.parquet")).repartition(3)
+         .write.parquet(os.path.join(folder, f"{table}.parquet")))
+    t = ShopTables.open(spark, medium)
+    appended = views.ingest_views(t, folder, str(tmp_path / "views"))
+    assert_same_rows(spark_rows(appended), spark_rows(views.view_rows(t.api_requests, t, views.base_view_id(t))))
+    changes = order_status.order_status_changes(t, folder, str(tmp_path / "changes"))
+    assert_same_rows(spark_rows(changes), spark_rows(order_status.status_changes(t)))
+    ranked = trending.trending_books(t, folder, str(tmp_path / "trending"))
+    assert_same_rows(spark_rows(ranked), spark_rows(trending.run_trending_books(spark, medium)))
+    assert appended.count() and changes.count() and ranked.count()
+
+
+def test_a_log_without_entries_sends_and_appends_nothing(spark, medium, tmp_path):
+    t = ShopTables.open(spark, medium)
+    t.api_requests.limit(0).write.parquet(str(tmp_path / "log/api_requests.parquet"))
+    (tmp_path / "none").mkdir()
+    for n, folder in enumerate((str(tmp_path / "log"), str(tmp_path / "none"))):
+        assert views.ingest_views(t, folder, str(tmp_path / f"views-{n}")).count() == 0
+        assert order_status.order_status_changes(t, folder, str(tmp_path / f"changes-{n}")).count() == 0
