@@ -36,6 +36,7 @@ CHANGE_SCHEMA = ("seq long, order_id long, old_status string, new_status string,
 # is_new marks the first time that a patch counts as a change.
 REVISED_SCHEMA = f"{CHANGE_SCHEMA}, revision long, is_new boolean"
 STATE_SCHEMA = "history string"
+OUTBOX_SCHEMA = "seq long, order_id long, chat_id long, message string"
 # Closing line of every notification.
 DEFAULT_FOOTER = "Подробности доступны в личном кабинете."
 
@@ -168,4 +169,4 @@ def run_notification_outbox(spark, location, base=None, shop: ShopTables | None
     changes = change_stream(t, request_stream(spark, location)).filter("is_new")
     run_to_end(notification_outbox(t, changes).writeStream.format("parquet").option("path", out),
                ckpt)
-    return spark.read.parquet(out).select("seq", "order_id", "chat_id", "message")
+    return spark.read.schema(OUTBOX_SCHEMA).parquet(out)

@@ -131,11 +131,13 @@ def test_streams_read_tables_of_part_files(spark, medium, tmp_path):
     t = ShopTables.open(spark, medium)
     appended = views.ingest_views(t, folder, str(tmp_path / "views"))
     assert_same_rows(spark_rows(appended), spark_rows(views.view_rows(t.api_requests, t, views.base_view_id(t))))
+    sent = order_status.run_notification_outbox(spark, folder, str(tmp_path / "outbox"), t)
+    assert_same_rows(spark_rows(sent), spark_rows(order_status.notification_outbox(t, order_status.status_changes(t))))
     changes = order_status.order_status_changes(t, folder, str(tmp_path / "changes"))
     assert_same_rows(spark_rows(changes), spark_rows(order_status.status_changes(t)))
     ranked = trending.trending_books(t, folder, str(tmp_path / "trending"))
     assert_same_rows(spark_rows(ranked), spark_rows(trending.run_trending_books(spark, medium)))
-    assert appended.count() and changes.count() and ranked.count()
+    assert appended.count() and sent.count() and changes.count() and ranked.count()
 
 
 def test_a_log_without_entries_sends_and_appends_nothing(spark, medium, tmp_path):
@@ -144,4 +146,5 @@ def test_a_log_without_entries_sends_and_appends_nothing(spark, medium, tmp_path
     (tmp_path / "none").mkdir()
     for n, folder in enumerate((str(tmp_path / "log"), str(tmp_path / "none"))):
         assert views.ingest_views(t, folder, str(tmp_path / f"views-{n}")).count() == 0
+        assert order_status.run_notification_outbox(spark, folder, str(tmp_path / f"outbox-{n}"), t).count() == 0
         assert order_status.order_status_changes(t, folder, str(tmp_path / f"changes-{n}")).count() == 0
