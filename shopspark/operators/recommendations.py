@@ -19,9 +19,10 @@ def related_books(held: DataFrame, buyers: DataFrame, related: int) -> DataFrame
     are named.
     """
     sizes = held.groupBy("book_id").agg(F.count(F.lit(1)).alias("_orders"))
-    other = sizes.select(F.col("book_id").alias("other_id"), F.col("_orders").alias("_other_orders"))
-    pairs = (pairs_in_one_order(held).join(buyers.select(F.col("book_id").alias("other_id")), "other_id", "left_semi")
-             .join(sizes, "book_id").join(other, "other_id")
+    other = (sizes.join(buyers.select("book_id"), "book_id", "left_semi")
+             .select(F.col("book_id").alias("other_id"), F.col("_orders").alias("_other_orders")))
+    # The join by book_id comes last, so that the pairs lie ready for their ranking.
+    pairs = (pairs_in_one_order(held).join(other, "other_id").join(sizes, "book_id")
              .select("book_id", "other_id", (F.col("orders") / F.sqrt(F.col("_orders") * F.col("_other_orders"))).alias("affinity")))
     ranked = position_within(pairs, ["book_id"], [F.col("affinity").desc(), F.col("other_id").asc()])
     return ranked.filter(F.col("position") <= related).drop("position")
@@ -59,9 +60,12 @@ def recommend_books(t: ShopTables, until: str = "2025-07-01", k: int = 10, relat
     similar = (related_books(lines.select("order_id", "book_id"), popular, related)
                .join(popular.select(F.col("book_id").alias("other_id"), "share"), "other_id"))
     own = bought.join(similar, "book_id").select("user_id", F.col("other_id").alias("book_id"), "share", "affinity")
-    scored = (most_bought.unionByName(own).join(bought, ["user_id", "book_id"], "left_anti")
-              .groupBy("user_id", "book_id")
-              .agg((F.max("share") + personal * F.sum("affinity")).alias("score")))
+    # What a buyer has is dropped by a flag, not a join: so the candidates, the largest table here, move once.
+    has = bought.select("user_id", "book_id", F.lit(None).cast("double").alias("share"), F.lit(None).cast("double").alias("affinity"))
+    scored = (most_bought.unionByName(own).withColumn("_has", F.lit(False)).unionByName(has.withColumn("_has", F.lit(True)))
+              .repartition("user_id").groupBy("user_id", "book_id")
+              .agg((F.max("share") + personal * F.sum("affinity")).alias("score"), F.bool_or("_has").alias("_has"))
+              .filter("NOT _has"))
     return (position_within(scored, ["user_id"], [F.col("score").desc(), F.col("book_id").asc()])
             .filter(F.col("position") <= k).select("user_id", "position", "book_id", "score"))
 

@@ -54,3 +54,11 @@ def test_a_buyer_who_owns_nearly_everything_gets_the_rest(spark):
     for r in recommend_books(t, UNTIL).orderBy("position").collect():
         shown[r.user_id].append(r.book_id)
     assert shown == {"u": [5, 6], "v": [2, 4, 5, 6]}
+
+
+def test_candidates_move_once(spark, medium):
+    """Dropping owned books, scoring and ranking all work on one distribution by user."""
+    plan = recommend_books(ShopTables.open(spark, medium), UNTIL)._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" not in plan and "REPARTITION_BY_COL" in plan
+    last_exchange = plan.index("Exchange hashpartitioning(user_id")
+    assert "Window " in plan[:last_exchange] and "HashAggregate" in plan[:last_exchange]
