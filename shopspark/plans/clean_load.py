@@ -75,9 +75,11 @@ def load_table(table: str, rows: DataFrame, parents: dict[str, DataFrame]) -> Da
     for n, (child, column, parent) in enumerate(FOREIGN_KEYS):
         if child != table:
             continue
-        ids = parents[parent].select(F.col("id").alias(f"_parent{n}"))
-        rows = rows.join(ids, F.col(column) == F.col(f"_parent{n}"), "left")
-        lost = F.col(column).isNotNull() & F.col(f"_parent{n}").isNull()
+        # Few values name no parent, so they are found first and the rows need not move to meet all parents.
+        named = rows.select(F.col(column).alias(f"_lost{n}")).dropna().distinct()
+        orphans = materialize(named.join(parents[parent], F.col(f"_lost{n}") == F.col("id"), "left_anti"), f"orphans_{table}")
+        rows = rows.join(orphans, F.col(column) == F.col(f"_lost{n}"), "left")
+        lost = F.col(f"_lost{n}").isNotNull()
         if (table, column) in NULLED:
             nulled = nulled | lost
         else:
