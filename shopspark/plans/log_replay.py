@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shopspark import schemas
 from shopspark.operators import baskets, books_admin, orders, reviews
 from shopspark.plans import checkout, refusals
-from shopspark.session import scratch_path
+from shopspark.session import scratch_path, with_small_broadcasts
 from shopspark.sources.tables import ShopTables
 from shopspark.streaming import carts, views
 
@@ -83,6 +83,7 @@ def replay_request_log(t: ShopTables, folder: str) -> DataFrame:
         for name, table in written.items()])
 
 
+@with_small_broadcasts
 def run_replay_request_log(spark, location, output=None):
     t = ShopTables.open(spark, location)
     return replay_request_log(t, output or scratch_path(spark, "request_log_replay"))

@@ -18,7 +18,7 @@ from shopspark.operators import baskets, books_admin, orders, reviews
 from shopspark.operators.cart_limits import adds_over_limit
 from shopspark.operators.changes import rejects_of
 from shopspark.plans import account_replay, sales_replay
-from shopspark.session import materialize
+from shopspark.session import materialize, with_small_broadcasts
 from shopspark.sources import requests as R
 from shopspark.sources.tables import ShopTables
 from shopspark.streaming import carts
@@ -76,5 +76,6 @@ def judge_log(t: ShopTables) -> JudgedLog:
     return JudgedLog(t, sales, materialize(found, "refused"))
 
 
+@with_small_broadcasts
 def run_refused_requests(spark, location):
     return judge_log(ShopTables.open(spark, location)).refused
