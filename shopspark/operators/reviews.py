@@ -67,17 +67,18 @@ def submissions(t: ShopTables) -> DataFrame:
     reqs = R.route_requests(t, "POST /api/reviews")
     rating = F.try_variant_get(F.col(R.PAYLOAD), "$.rating", "double")
     books = t.books.select(F.col("id").alias("_bid")).distinct()
-    cmds = (with_known_user(reqs, t).withColumn("book_id", R.as_long("book_id"))
+    # What the body says is judged first, so that the lookups needn't carry it along.
+    cmds = (reqs.withColumn("book_id", R.as_long("book_id"))
             .withColumn("rating_value", F.when(R.is_number("rating"), rating))
             .withColumn("text", F.nullif(R.as_string("text"), F.lit("")))
-            .join(books, F.col("book_id") == F.col("_bid"), "left"))
-    return cmds.withColumn("reason", first_reason(
-        unauthenticated(), malformed(),
-        (~F.coalesce((F.col("rating_value") >= 1) & (F.col("rating_value") <= 5), F.lit(False)),
-         "bad_rating"),
-        (F.col("_uid").isNull(), "unknown_user"),
-        (F.col("_bid").isNull(), "unknown_book"),
-    )).withColumnRenamed("actor_id", "user_id")
+            .withColumn("reason", first_reason(
+                unauthenticated(), malformed(),
+                (~F.coalesce((F.col("rating_value") >= 1) & (F.col("rating_value") <= 5), F.lit(False)),
+                 "bad_rating"))))
+    return with_known_user(cmds, t).join(books, F.col("book_id") == F.col("_bid"), "left").withColumn(
+        "reason", F.coalesce("reason", first_reason(
+            (F.col("_uid").isNull(), "unknown_user"),
+            (F.col("_bid").isNull(), "unknown_book")))).withColumnRenamed("actor_id", "user_id")
 
 
 def _latest_submissions(accepted_submissions: DataFrame) -> DataFrame:

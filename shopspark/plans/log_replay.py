@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shopspark import schemas
 from shopspark.operators import baskets, books_admin, orders, reviews
 from shopspark.plans import checkout, refusals
-from shopspark.session import scratch_path, with_small_broadcasts
+from shopspark.session import materialize, scratch_path, with_small_broadcasts
 from shopspark.sources.tables import ShopTables
 from shopspark.streaming import carts, views
 
@@ -37,11 +37,12 @@ def next_cart(t: ShopTables, purchases: DataFrame) -> DataFrame:
     Each of the ``purchases`` ``(seq, user_id)`` empties its buyer's cart as it
     was then; what is added later stays.
     """
-    stored, events = baskets.stored_pairs(t), carts.cart_events(t.api_requests)
+    stored, events = baskets.stored_pairs(t), materialize(carts.cart_events(t.api_requests), "cart_events")
     last = purchases.groupBy("user_id").agg(F.max("seq").alias("seq"))
     live = carts.fold_cart(stored, events.unionByName(carts.emptied_by(last, stored, events))).filter("present")
+    live = materialize(live, "live_carts")
     keep = t.cart.groupBy("user_id", "book_id").agg(F.min("id").alias("id"))
-    first_add = (carts.cart_events(t.api_requests).filter(F.col("op") == "add")
+    first_add = (events.filter(F.col("op") == "add")
                  .groupBy("user_id", "book_id").agg(F.min("seq").alias("_first")))
     known = live.join(keep, ["user_id", "book_id"])
     fresh = (live.join(keep, ["user_id", "book_id"], "left_anti")
@@ -62,15 +63,13 @@ def replay_request_log(t: ShopTables, folder: str) -> DataFrame:
     created = books_admin.insert_books(t)
     # Edits and creations touch different books, so each adds its tag links to the other's.
     tagged = t.with_tables(book_tags=created.extra["book_tags"])
-    purchases = (sales.checkout.requests.join(sales.checkout.priced.select("seq"), "seq", "left_semi")
-                 .select("seq", "user_id"))
-    new_orders, new_lines = checkout.new_orders_and_lines(t, sales.checkout.orders)
+    new_orders, new_lines = checkout.new_orders_and_lines(t, materialize(sales.checkout.orders, "new_orders"))
     appended = views.view_rows(t.api_requests, t, views.base_view_id(t)).drop("view_date")
     tables = {
         "users": t.users.drop("known_from"),
         "books": sales.books.unionByName(created.table.select(*BOOK_COLUMNS)),
         "book_tags": books_admin.patch_books(tagged).extra["book_tags"],
-        "cart": next_cart(t, purchases),
+        "cart": next_cart(t, sales.checkout.purchases()),
         "reviews": reviews.replay_reviews(t).table,
         "book_orders": orders.patch_orders(t).table.unionByName(new_orders),
         "order_lines": t.order_lines.unionByName(new_lines),

@@ -34,7 +34,7 @@ class JudgedLog:
     def accepted_only(self) -> ShopTables:
         """The shop with a log that holds nothing refused."""
         log = self.shop.api_requests.join(self.refused.select("seq"), "seq", "left_anti")
-        return self.shop.with_tables(api_requests=materialize(log, "accepted_log"))
+        return self.shop.with_tables(api_requests=R.store_by_route(log))
 
 
 def users_by_sign_up(t: ShopTables) -> tuple[DataFrame, DataFrame]:
@@ -50,9 +50,9 @@ def users_by_sign_up(t: ShopTables) -> tuple[DataFrame, DataFrame]:
 def overfull_carts(t: ShopTables, sales: sales_replay.SalesReplay, refused: DataFrame) -> DataFrame:
     """``(seq)`` of cart additions that their line can't hold, after all that emptied it before."""
     stored = baskets.stored_pairs(t)
-    events = carts.cart_events(t.api_requests.join(refused.select("seq"), "seq", "left_anti"))
-    purchases = sales.checkout.requests.join(sales.checkout.priced.select("seq"), "seq", "left_semi").select("seq", "user_id")
-    return adds_over_limit(stored, events.unionByName(carts.emptied_by(purchases, stored, events)))
+    events = materialize(carts.cart_events(t.api_requests).join(refused.select("seq"), "seq", "left_anti"), "cart_events")
+    emptied = carts.emptied_by(sales.checkout.purchases(), stored, events)
+    return adds_over_limit(stored, events.unionByName(emptied))
 
 
 def judge_log(t: ShopTables) -> JudgedLog:
@@ -71,8 +71,7 @@ def judge_log(t: ShopTables) -> JudgedLog:
     ]
     refused = materialize(reduce(DataFrame.unionByName, refused), "refused")
     refused = refused.unionByName(overfull_carts(t, sales, refused).withColumn("reason", F.lit("over_limit")))
-    routes = t.api_requests.select("seq", R.route_of(F.col("method"), F.col("path")).alias("route"))
-    found = refused.join(routes, "seq").select("seq", "route", "reason")
+    found = refused.join(t.api_requests.select("seq", "route"), "seq").select("seq", "route", "reason")
     return JudgedLog(t, sales, materialize(found, "refused"))
 
 

@@ -27,7 +27,7 @@ def view_rows(requests: DataFrame, t: ShopTables, base_id: int) -> DataFrame:
     Ids are ``base_id + seq + 1``: fresh above the stored ids, stable across
     restarts because they depend only on the request.
     """
-    cmds = (R.parse_requests(requests.filter(F.col("method") == "POST"))
+    cmds = (R.parse_requests(R.of_routes(requests, ROUTE).filter(F.col("method") == "POST"))
             .filter((F.col("route") == ROUTE) & F.col(R.PAYLOAD).isNotNull())
             .select("seq", "ts", F.col("actor_id").alias("user_id"),
                     R.as_long("book_id").alias("book_id")))
